@@ -80,3 +80,30 @@ def melt(
         parts.append(f"{_sql_string(c)}, {v}")
     gen = F.expr(f"stack({len(columns)}, {', '.join(parts)}) AS ({quote_name(name)}, {quote_name(value)})")
     return df.select(*keep, gen)
+
+
+def melt_records(
+    df: DataFrame,
+    records: Sequence[tuple[str, Sequence[str | None]]],
+    names: Sequence[str],
+    types: Sequence[str],
+    keep: Iterable[str | Column] = (),
+    label: str = "column",
+) -> DataFrame:
+    """Unpivot groups of columns: each record becomes one row (``keep``..., label, names...).
+
+    ``records`` pairs a label with one source column per output name; a
+    ``None`` source gives a NULL of the matching type in ``types``.
+    """
+    keep = [F.col(quote_name(k)) if isinstance(k, str) else k for k in keep]
+    if not records:
+        empty = [F.lit(None).cast("string").alias(label)] + [F.lit(None).cast(t).alias(n) for n, t in zip(names, types)]
+        return df.select(*keep, *empty).limit(0)
+    parts = []
+    for lab, sources in records:
+        vals = [
+            f"CAST(NULL AS {t})" if s is None else f"CAST({quote_name(s)} AS {t})" for s, t in zip(sources, types)
+        ]
+        parts.append(", ".join([_sql_string(lab), *vals]))
+    out = ", ".join(quote_name(n) for n in [label, *names])
+    return df.select(*keep, F.expr(f"stack({len(records)}, {', '.join(parts)}) AS ({out})"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 from pathlib import Path
@@ -31,6 +32,12 @@ def plan_sql(name: str) -> str:
 def _norm(v):
     if v is None:
         return None
+    if v is pd.NaT:
+        return None
+    if isinstance(v, pd.Timestamp):
+        v = v.to_pydatetime()
+    if isinstance(v, datetime.datetime) and v.time() == datetime.time(0):
+        return v.date()
     if isinstance(v, float):
         if math.isnan(v):
             return None
