@@ -192,16 +192,17 @@ class CleaningSpec:
         return cols
 
     def apply(self, df: DataFrame) -> DataFrame:
-        """One projection: kept columns first, then the cleaned variables in input order.
+        """One projection: the other columns first (ID, label, ...), then the cleaned variables in input order.
 
         A variable absent from ``df`` is read as all missing.
         """
+        names = {r.name for r in self.rules}
         present = set(df.columns)
         missing = [r.name for r in self.rules if r.kind != "drop" and r.name not in present]
         if missing:
             df = df.select("*", *[F.lit(None).cast("string").alias(m) for m in missing])
-        keep = [F.col(quote_name(k)) for k in self.keep if k in present]
-        return df.select(*keep, *self.output_columns())
+        passthrough = [F.col(quote_name(c)) for c in df.columns if c not in names]
+        return df.select(*passthrough, *self.output_columns())
 
 
 def fit_cleaning(
