@@ -214,3 +214,35 @@ def auto_clean(spark: SparkSession, folder: str) -> DataFrame:
     spec = clean.fit_cleaning(df)
     return long_cleaned(spec.apply(df), spec)
 
+
+
+def missing_indicator(spark: SparkSession, folder: str) -> DataFrame:
+    """DEC_<name>_MISSING: 1 where an integer or double variable is NULL or '', else 0."""
+    df = read_table(spark, folder, TRAIN)
+    numeric = _of_type(df, typed_variables(df), clean.NUMERIC_TYPES)
+    wide = df.select("ID", *[clean.missing_indicator(v).cast("double").alias(f"DEC_{v}_MISSING") for v in numeric])
+    return _long_numbers(wide, [f"DEC_{v}_MISSING" for v in numeric])
+
+
+def select_by_role(spark: SparkSession, folder: str, role: str = "categorical") -> DataFrame:
+    """The variables of one role of the typed line items (text variables by default)."""
+    from tabprep.operators.columns import select_by_role as pick
+
+    return pick(read_table(spark, folder, "lineitem", spread=False), role, prefix="l_")
+
+
+def sample_rows(spark: SparkSession, folder: str, fraction: float = 0.2, seed: int = 42) -> DataFrame:
+    """A seeded Bernoulli sample of the raw export, drawn by a hash of seed and ID."""
+    from tabprep.operators.sampling import sample_rows as draw
+
+    return draw(read_table(spark, folder, TRAIN), fraction, seed, key="ID")
+
+
+def csv_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw export written as headered CSV and read back with every column as text."""
+    from tabprep.session import work_dir
+    from tabprep.sources import files
+
+    path = work_dir(spark, "csv-sink")
+    files.write_csv(read_table(spark, folder, TRAIN, spread=False), path)
+    return files.read_csv_as_text(spark, path, files.NULL_MARKER)
