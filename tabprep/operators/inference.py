@@ -19,10 +19,16 @@ def _rows_where(cond):
     return F.sum(F.when(cond, F.col("n")).otherwise(F.lit(0))).cast("bigint")
 
 
-def pattern_counts(vc: DataFrame) -> DataFrame:
-    """Rows per variable that are empty or look integer, double, date-like or boolean."""
+def pattern_counts(vc: DataFrame, with_distinct: bool = False) -> DataFrame:
+    """Rows per variable that are empty or look integer, double, date-like or boolean.
+
+    With ``with_distinct`` the number of distinct values is added from the
+    same aggregation.
+    """
     v = F.col("value")
+    extra = [F.count(F.lit(1)).alias("distinct")] if with_distinct else []
     return vc.groupBy("variable").agg(
+        *extra,
         F.sum("n").cast("bigint").alias("rows"),
         _rows_where(v == "").alias("empty"),
         _rows_where(v.rlike(INTEGER_PATTERN)).alias("integer"),

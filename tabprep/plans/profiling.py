@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprep.operators import inference, profile
+from tabprep.session import materialize
 from tabprep.sources.tables import read_table
 
 TRAIN = "applicant_train"
@@ -22,11 +23,9 @@ def train_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Inferred type, rows, distinct values and missing rows of every variable."""
-    vc = train_counts(spark, folder)
-    pc = inference.pattern_counts(vc)
-    distinct = vc.groupBy("variable").agg(F.count(F.lit(1)).alias("distinct"))
-    return pc.join(distinct, "variable").select(
+    """Inferred type, rows, distinct values and missing rows of every variable (one scan, two aggregations)."""
+    pc = inference.pattern_counts(train_counts(spark, folder), with_distinct=True)
+    return pc.select(
         "variable",
         inference.type_rule(
             F.col("rows"), F.col("empty"), F.col("integer"), F.col("double"), F.col("date"), F.col("boolean")
@@ -63,7 +62,7 @@ def column_mean(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def column_stddev(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.column_stddev(profile.numeric_histogram(train_counts(spark, folder)))
+    return profile.column_stddev(materialize(profile.numeric_histogram(train_counts(spark, folder))))
 
 
 def column_top_two(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +78,7 @@ def sentinel_detect(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def numeric_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.numeric_summary(train_counts(spark, folder))
+    return profile.numeric_summary(materialize(train_counts(spark, folder)))
 
 
 def pattern_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,7 +90,7 @@ def infer_column_types(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refine_variable_types(spark: SparkSession, folder: str) -> DataFrame:
-    vc = train_counts(spark, folder)
+    vc = materialize(train_counts(spark, folder))
     return inference.refine_variable_types(inference.infer_column_types(vc), vc)
 
 

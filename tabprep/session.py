@@ -51,3 +51,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` to the checkpoint folder and return a DataFrame that reads it back.
+
+    Used where several aggregates derive from one intermediate table: the
+    raw table is scanned once, every branch reads the (much smaller) written
+    table, and the lineage is cut so a lost executor does not force a rescan.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
