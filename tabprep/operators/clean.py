@@ -11,6 +11,7 @@ reaches the driver.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tabprep.functions.dates import calendar_date, date_parts, iso_week, iso_weekday
 from tabprep.functions.random import hash_normal
-from tabprep.functions.text import INFREQUENT_VALUE, col_of, folded, is_missing, parse_number, quote_name
+from tabprep.functions.text import INFREQUENT_VALUE, NUMBER_PATTERN, col_of, folded, is_missing, parse_number, quote_name
 from tabprep.operators import inference, profile
 from tabprep.operators.columns import variable_columns
 from tabprep.operators.ordered import top_rows
@@ -120,13 +121,54 @@ def calendar_columns(c: str | Column, name: str) -> list[Column]:
 
 
 def numeric_stats(vc: DataFrame) -> DataFrame:
-    """Per variable: distinct values, rows, max, runner-up, mean and population deviation of numbers."""
-    hist = profile.numeric_histogram(vc)
-    facts = vc.groupBy("variable").agg(F.count(F.lit(1)).alias("distinct"), F.sum("n").alias("rows"))
-    top = profile.column_top_two(hist)
-    mean = profile.column_mean(hist)
-    std = profile.column_stddev(hist)
-    return facts.join(top, "variable", "left").join(mean, "variable", "left").join(std, "variable", "left")
+    """Per variable: distinct values, rows, max, runner-up, mean and population deviation of numbers.
+
+    Two hash aggregations over the value counts: the first gives counts,
+    sums and maxima; the second, with each variable's max and mean as
+    literals, gives the runner-up and the squared deviations.  Only one row
+    per variable is collected in between.
+    """
+    v = F.col("value")
+    x = F.when(v.rlike(NUMBER_PATTERN), v.try_cast("double"))
+    n = F.col("n")
+    first = vc.groupBy("variable").agg(
+        F.count(F.lit(1)).alias("distinct"),
+        F.sum(n).alias("rows"),
+        F.sum(F.when(x.isNotNull(), n)).alias("numbers"),
+        F.sum(x * n).alias("total"),
+        F.max(x).alias("max"),
+    )
+    facts = {r["variable"]: r for r in first.collect()}
+    spark = vc.sparkSession
+    with_numbers = {k: r for k, r in facts.items() if r["numbers"]}
+    means = {k: r["total"] / r["numbers"] for k, r in with_numbers.items()}
+    if with_numbers:
+        mean_map = F.create_map(*[c for k in with_numbers for c in (F.lit(k), F.lit(means[k]))])
+        max_map = F.create_map(*[c for k in with_numbers for c in (F.lit(k), F.lit(with_numbers[k]["max"]))])
+        mean = F.element_at(mean_map, F.col("variable"))
+        mx = F.element_at(max_map, F.col("variable"))
+        second = (
+            vc.filter(F.col("variable").isin(*with_numbers))
+            .groupBy("variable")
+            .agg(
+                F.max(F.when(x < mx, x)).alias("second"),
+                F.sum(n * (x - mean) * (x - mean)).alias("squares"),
+            )
+            .collect()
+        )
+    else:
+        second = []
+    rest = {r["variable"]: r for r in second}
+    rows = []
+    for k, r in facts.items():
+        s = rest.get(k)
+        mean_k = means.get(k)
+        sec = s["second"] if s is not None and s["second"] is not None else r["max"]
+        std = math.sqrt(s["squares"] / r["numbers"]) if s is not None and r["numbers"] else None
+        rows.append((k, r["distinct"], r["rows"], r["max"], sec, mean_k, std))
+    return spark.createDataFrame(
+        rows, "variable string, distinct long, rows long, max double, second double, mean double, stddev double"
+    )
 
 
 def kept_categories(vc: DataFrame, cap: int = CATEGORY_CAP) -> DataFrame:
