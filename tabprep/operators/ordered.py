@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabprep.sources.lookup import lookup_join
+
 
 def top_rows(
     df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], k: int, rank_name: str = "_rank"
@@ -30,12 +32,42 @@ def running_total(
     weight_col: str,
     cum_name: str = "cum",
     total_name: str = "total",
+    buckets: int = 64,
 ) -> DataFrame:
-    """Add the running sum of ``weight_col`` in ``order_col`` order and the group total.
+    """Add the running sum of ``weight_col`` in ``order_col`` order, and the group total.
 
     ``order_col`` must be unique within a group (aggregate first), so the
     running sum at a row counts every row up to and including its value.
+
+    A window over a whole group would sort every distinct value of the group
+    in one task.  Instead each group is cut into about ``buckets`` ranges of
+    ``order_col`` at approximate quantiles of its distinct values; bucket
+    totals (a few rows per group) give the offset of each bucket, and the
+    exact running sum is finished by a window inside each bucket, so no task
+    holds more than about 1/``buckets`` of a group.
     """
-    ordered = Window.partitionBy(*group_cols).orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*group_cols)
-    return df.withColumn(cum_name, F.sum(weight_col).over(ordered)).withColumn(total_name, F.sum(weight_col).over(whole))
+    groups = list(group_cols)
+    x = F.col(order_col)
+    if buckets <= 1:
+        ordered = Window.partitionBy(*groups).orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = Window.partitionBy(*groups)
+        return df.withColumn(cum_name, F.sum(weight_col).over(ordered)).withColumn(
+            total_name, F.sum(weight_col).over(whole)
+        )
+    fractions = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
+    accuracy = max(10_000, 100 * buckets)
+    bounds = df.groupBy(*groups).agg(F.percentile_approx(x, fractions, accuracy).alias("_bounds"))
+    with_bounds = lookup_join(df, bounds, groups, how="inner")
+    bucketed = with_bounds.withColumn("_bucket", F.size(F.filter(F.col("_bounds"), lambda b: b < x))).drop("_bounds")
+    per_bucket = bucketed.groupBy(*groups, "_bucket").agg(F.sum(weight_col).alias("_bucket_sum"))
+    before = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*groups)
+    offsets = per_bucket.select(
+        *groups,
+        "_bucket",
+        F.coalesce(F.sum("_bucket_sum").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_bucket_sum").over(whole).alias(total_name),
+    )
+    inside = Window.partitionBy(*groups, "_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    joined = lookup_join(bucketed, offsets, [*groups, "_bucket"], how="inner")
+    return joined.withColumn(cum_name, F.col("_offset") + F.sum(weight_col).over(inside)).drop("_bucket", "_offset")
