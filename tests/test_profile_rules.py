@@ -163,3 +163,42 @@ def test_approximations_within_bounds(spark, small_dir):
         assert any(x == r["value"] for x, _ in pts)
         assert below <= (r["tile"] / 100 + 0.01) * total and upto >= (r["tile"] / 100 - 0.01) * total
     vc.unpersist()
+
+
+def test_percentiles_match_brute_force_over_many_buckets(spark):
+    import random
+
+    rnd = random.Random(11)
+    # made-up histogram for the test: many distinct numbers, uneven counts
+    counts = {}
+    for _ in range(5000):
+        x = round(rnd.gauss(0, 100), 1)
+        counts[x] = counts.get(x, 0) + rnd.randint(1, 3)
+    items = sorted(counts.items())
+    total = sum(n for _, n in items)
+    got = tiles(spark, items)
+    for t in range(101):
+        cum = 0
+        for x, n in items:
+            cum += n
+            if cum * 100 >= t * total:
+                assert got[t] == x, t
+                break
+
+
+def test_frequency_ranks_match_brute_force(spark):
+    import random
+
+    from tabprep.operators.encode import ranked_labels
+
+    rnd = random.Random(5)
+    alphabet = ["a", "b", "ab", "é", "Ü", " ", '"', "", "abc", "abd", "zz"]
+    values = {}
+    for _ in range(3000):
+        v = "".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 4)))
+        values[v] = values.get(v, 0) + 1
+    # made-up value counts for the test
+    vc = spark.createDataFrame([("v", k, n) for k, n in values.items()], "variable string, value string, n long")
+    got = {r["value"]: r["idx"] for r in ranked_labels(vc).collect()}
+    expected = {v: i for i, (v, _) in enumerate(sorted(values.items(), key=lambda kv: (-kv[1], kv[0])))}
+    assert got == expected
