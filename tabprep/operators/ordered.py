@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabprep.session import materialize
 from tabprep.sources.lookup import lookup_join
 
 
@@ -44,7 +45,9 @@ def running_total(
     ``order_col`` at approximate quantiles of its distinct values; bucket
     totals (a few rows per group) give the offset of each bucket, and the
     exact running sum is finished by a window inside each bucket, so no task
-    holds more than about 1/``buckets`` of a group.
+    holds more than about 1/``buckets`` of a group.  The input is read by
+    several branches, so it is written to the checkpoint folder first and
+    computed once.
     """
     groups = list(group_cols)
     x = F.col(order_col)
@@ -54,6 +57,7 @@ def running_total(
         return df.withColumn(cum_name, F.sum(weight_col).over(ordered)).withColumn(
             total_name, F.sum(weight_col).over(whole)
         )
+    df = materialize(df)
     fractions = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
     accuracy = max(10_000, 100 * buckets)
     bounds = df.groupBy(*groups).agg(F.percentile_approx(x, fractions, accuracy).alias("_bounds"))

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabprep.session import materialize
+
 # Lookup tables with at most this many rows are broadcast to every task.
 BROADCAST_ROWS = 200_000
 
@@ -14,11 +16,13 @@ BROADCAST_ROWS = 200_000
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", limit: int = BROADCAST_ROWS) -> DataFrame:
     """Join ``rows`` with ``table`` on ``keys``.
 
-    The table is counted first.  When it holds at most ``limit`` rows it is
-    broadcast, so the large side is never shuffled and a hot key costs
-    nothing extra.  A larger table is joined by shuffle, where adaptive
-    execution splits partitions skewed by hot keys.
+    The table is written to the checkpoint folder and counted first, so its
+    plan runs once.  When it holds at most ``limit`` rows it is broadcast,
+    so the large side is never shuffled and a hot key costs nothing extra.
+    A larger table is joined by shuffle, where adaptive execution splits
+    partitions skewed by hot keys.
     """
+    table = materialize(table)
     n = table.count()
     side = F.broadcast(table) if n <= limit else table
     return rows.join(side, list(keys), how)
