@@ -13,10 +13,10 @@ stand together in that order:
 * different stretches that begin alike may match in some, and only their
   windows are compared one by one.
 
-New batches get an array of their own, which is scanned together with the
-arrays that exist.  Two arrays of one rank merge into one of the next rank, in
-which each stretch is kept once, so there are never more arrays than the
-logarithm of the number of batches.
+The suffixes of a new batch are put in order together with the arrays that
+exist, and one scan finds their matches.  Two arrays of one rank merge into one
+of the next rank, in which each stretch is kept once, so there are never more
+arrays than the logarithm of the number of batches.
 """
 
 from __future__ import annotations
@@ -38,7 +38,6 @@ GRAM = 16
 SHELVES = 8
 
 _ENTRY = {"anchor": "u8", "content": "u8", "doc_id": "i8", "start": "i4", "windows": "i4"}
-_HIT = {"doc_id": "i8", "start": "i4", "windows": "i4", "anchor": "u8", "whole": "u1"}
 _SPAN = {"doc_id": "i8", "start": "i4", "windows": "i4"}
 
 
@@ -96,22 +95,28 @@ def _array_of(docs: DataFrame, length: int, parts: int) -> DataFrame:
     return rows.mapInArrow(build, b.parcel_schema(*_ENTRY))
 
 
-def _in_order(batches: Iterator[pa.RecordBatch]) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
-    """All suffixes in order, where each anchor and each content begins, and which are of the new batch."""
-    tables = [pa.Table.from_batches([x]) for x in batches if x.num_rows]
-    if not tables:
-        return {k: np.zeros(0, v) for k, v in _ENTRY.items()}, *(np.zeros(0, bool) for _ in range(3))
-    table = pa.concat_tables(tables)
-    parts = [(fresh, b.unpack(table.filter(pc.equal(table["fresh"], fresh)), **_ENTRY)) for fresh in (True, False)]
-    entries = {k: np.concatenate([x[k] for _, x in parts]) for k in _ENTRY}
-    fresh = np.repeat([x for x, _ in parts], [len(x["anchor"]) for _, x in parts])
+def _in_order(batches: Iterator[pa.RecordBatch]) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
+    """All suffixes in order, which of them are of the new batch, and which go into the merged array."""
+    parts = []
+    for batch in batches:
+        for fresh, merged in ((True, True), (False, True), (False, False)):
+            chosen = pc.and_(pc.equal(batch["fresh"], fresh), pc.equal(batch["merged"], merged))
+            entries = b.unpack([batch.filter(chosen)], **_ENTRY)
+            parts.append((entries, np.full(len(entries["anchor"]), fresh), np.full(len(entries["anchor"]), merged)))
+    if not parts:
+        return {k: np.zeros(0, v) for k, v in _ENTRY.items()}, np.zeros(0, bool), np.zeros(0, bool)
+    entries = {k: np.concatenate([x[0][k] for x in parts]) for k in _ENTRY}
     order = np.lexsort((entries["start"], entries["doc_id"], entries["content"], entries["anchor"]))
-    entries = {k: v[order] for k, v in entries.items()}
-    new_anchor = np.ones(len(order), bool)
-    new_anchor[1:] = entries["anchor"][1:] != entries["anchor"][:-1]
-    new_content = new_anchor.copy()
-    new_content[1:] |= entries["content"][1:] != entries["content"][:-1]
-    return entries, new_anchor, new_content, fresh[order]
+    fresh, merged = (np.concatenate([x[k] for x in parts])[order] for k in (1, 2))
+    return {k: v[order] for k, v in entries.items()}, fresh, merged
+
+
+def _first_merged(content: np.ndarray, merged: np.ndarray) -> np.ndarray:
+    """The first suffix of each content among those to be merged."""
+    at = np.flatnonzero(merged)
+    picked = np.zeros(len(merged), bool)
+    picked[at[np.diff(content[at], prepend=-1) != 0]] = True
+    return picked
 
 
 class SuffixFamily:
@@ -129,61 +134,71 @@ class SuffixFamily:
         self.parts = b.shuffle_width(spark)
         self.shelves = SHELVES * self.parts
         self.levels: list[tuple[int, str]] = []
-        self.found: list[str] = []
-
-    def _write(self, rows: DataFrame, kind: str) -> str:
-        path = f"{self.folder}/{kind}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(path)
-        return path
-
-    def _together(self, fresh: str | None, levels: list[str]) -> DataFrame:
-        """The arrays at these paths, with equal anchors in one partition."""
-        rows = None
-        for path in [*([fresh] if fresh else []), *levels]:
-            one = self.spark.read.parquet(path).withColumn("fresh", F.lit(path == fresh))
-            rows = one if rows is None else rows.union(one)
-        return rows.repartitionById(self.parts, F.col("bucket"))
+        self.batches: list[str] = []
 
     def add(self, docs: DataFrame) -> None:
-        """Index a batch and note its matches with itself and with all earlier batches."""
-        self._merge_equal_ranks()
-        fresh = self._write(_array_of(docs, self.min_bytes, self.parts), "array")
-        first, shelves = self.first, self.shelves
+        """Index a batch and note its matches with itself and with all earlier batches.
+
+        One pass over the suffixes in order finds the matches and also writes
+        the array in which the batch and all arrays of equal rank are merged.
+        """
+        rank = 0
+        merging = []
+        while self.levels and self.levels[-1][0] == rank:
+            merging.append(self.levels.pop()[1])
+            rank += 1
+        rows = _array_of(docs, self.min_bytes, self.parts).withColumns({"fresh": F.lit(True), "merged": F.lit(True)})
+        for path in [*merging, *(path for _, path in self.levels)]:
+            level = self._read("array", [path], "anchor", "content").select("bucket", *_ENTRY)
+            rows = rows.union(level.withColumns({"fresh": F.lit(False), "merged": F.lit(path in merging)}))
+        parts, first, shelves = self.parts, self.first, self.shelves
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            entries, new_anchor, new_content, is_fresh = _in_order(batches)
-            if not len(new_anchor):
+            entries, fresh, merged = _in_order(batches)
+            if not len(fresh):
                 return
+            new_anchor = np.ones(len(fresh), bool)
+            new_anchor[1:] = entries["anchor"][1:] != entries["anchor"][:-1]
+            new_content = new_anchor.copy()
+            new_content[1:] |= entries["content"][1:] != entries["content"][:-1]
             content = np.cumsum(new_content) - 1
             whole = np.bincount(content)[content] > 1
             if first:
                 whole &= ~new_content
             anchor = np.cumsum(new_anchor) - 1
-            touched = np.bincount(anchor, weights=is_fresh) > 0
+            touched = np.bincount(anchor, weights=fresh) > 0
             varied = np.bincount(anchor, weights=new_content) > 1
             unsure = new_content & (touched & varied)[anchor]
-            picked = np.concatenate([np.flatnonzero(whole), np.flatnonzero(unsure)])
-            if len(picked):
-                hits = {k: entries[k][picked] for k in ("doc_id", "start", "windows", "anchor")}
-                hits["whole"] = np.repeat(np.array([1, 0], "u1"), [whole.sum(), unsure.sum()])
-                yield b.parcels(b.shelf(hits["doc_id"], shelves), **hits)
-
-        rows = self._together(fresh, [path for _, path in self.levels])
-        self.found.append(self._write(rows.mapInArrow(scan, b.parcel_schema(*_HIT)), "matches"))
-        self.levels.append((0, fresh))
-
-    def _merge_equal_ranks(self) -> None:
-        def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            entries, _, new_content, _ = _in_order(batches)
-            kept = {k: v[new_content] for k, v in entries.items()}
-            if len(kept["anchor"]):
-                yield b.parcels((kept["anchor"] % np.uint64(parts)).astype(np.int32), **kept)
-
-        parts = self.parts
-        while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
-            (rank, x), (_, y) = self.levels[-2:]
-            merged = self._write(self._together(None, [x, y]).mapInArrow(merge, b.parcel_schema(*_ENTRY)), "array")
-            self.levels[-2:] = [(rank + 1, merged)]
+            for kind, picked in (("whole", whole), ("unsure", unsure), ("array", _first_merged(content, merged))):
+                if picked.any():
+                    found = {k: v[picked] for k, v in entries.items()}
+                    if kind == "array":
+                        bucket = (found["anchor"] % np.uint64(parts)).astype(np.int32)
+                    else:
+                        bucket = b.shelf(found["doc_id"], shelves)
+                        del found["content"]
+                        if kind == "whole":
+                            del found["anchor"]
+                    made = b.parcels(bucket, **found)
+                    blank = pa.nulls(made.num_rows, pa.binary())
+                    columns = [made[k] if k in found else blank for k in _ENTRY]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([kind] * made.num_rows), made["bucket"], *columns], names=["kind", "bucket", *_ENTRY]
+                    )
+
+        path = f"{self.folder}/batch-{uuid.uuid4().hex[:12]}"
+        dealt = rows.repartitionById(parts, F.col("bucket"))
+        dealt.mapInArrow(scan, "kind string, " + b.parcel_schema(*_ENTRY)).write.partitionBy("kind").parquet(path)
+        self.batches.append(path)
+        self.levels.append((rank, path))
+
+    def _read(self, kind: str, paths: list[str], *more: str) -> DataFrame:
+        rows = None
+        for path in paths:
+            one = self.spark.read.schema("kind string, " + b.parcel_schema(*_ENTRY)).parquet(path)
+            one = one.where(F.col("kind") == kind).select("bucket", *_SPAN, *more)
+            rows = one if rows is None else rows.union(one)
+        return rows
 
     def without_repeats(self, docs: DataFrame, whole_characters: bool = False) -> DataFrame:
         """Cut the repeated bytes out of ``docs``, which are all documents added so far.
@@ -193,15 +208,15 @@ class SuffixFamily:
         ``whole_characters`` a character goes only if all of its bytes do.
         """
         length, parts, shelves, first = self.min_bytes, self.parts, self.shelves, self.first
-        found = self.spark.read.parquet(*self.found)
+        whole = self._read("whole", self.batches)
+        unsure = self._read("unsure", self.batches, "anchor").groupBy("bucket")
         shelved = b.shelved(docs, shelves).groupBy("bucket")
 
         def windows_of(texts: pa.Table, hits: pa.Table) -> pa.Table:
             """Hashes of the single windows of stretches that match in part, dealt by anchor."""
             made = []
-            hit = b.unpack(hits, **_HIT)
-            unsure = np.flatnonzero(hit["whole"] == 0)
-            order = unsure[np.lexsort((hit["start"][unsure], hit["doc_id"][unsure]))]
+            hit = b.unpack(hits, **_SPAN, anchor="u8")
+            order = np.lexsort((hit["start"], hit["doc_id"]))
             hit = {k: v[order] for k, v in hit.items()}
             if len(order):
                 again = (np.diff(hit["doc_id"], prepend=hit["doc_id"][0]) == 0) & (np.diff(hit["start"], prepend=-1) == 0)
@@ -289,8 +304,6 @@ class SuffixFamily:
                 )
             return pa.concat_tables(made) if made else _empty(texts)
 
-        whole = found.select(*_columns(_HIT)).mapInArrow(_only_whole(shelves), b.parcel_schema(*_SPAN))
-        unsure = found.groupBy("bucket")
         dealt = shelved.cogroup(unsure).applyInArrow(windows_of, b.parcel_schema(*_SPAN, "anchor", "hashes"))
         partly = dealt.repartitionById(parts, F.col("bucket")).mapInArrow(repeated, b.parcel_schema(*_SPAN))
         rest = b.shelved(docs, shelves).schema["rest"].dataType.simpleString()
@@ -299,22 +312,6 @@ class SuffixFamily:
         )
 
 
-def _columns(kinds: dict[str, str]) -> list[str]:
-    return ["bucket", *kinds]
-
-
-def _only_whole(shelves: int):
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hit = b.unpack([batch] if batch.num_rows else [], **_HIT)
-            chosen = hit["whole"] == 1
-            if chosen.any():
-                spans = {k: hit[k][chosen] for k in _SPAN}
-                yield b.parcels(b.shelf(spans["doc_id"], shelves), **spans)
-
-    return pick
-
-
 def _pairs(ids: np.ndarray, hit_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Index pairs of documents and sorted hits with equal ids."""
     low, high = np.searchsorted(hit_ids, ids, "left"), np.searchsorted(hit_ids, ids, "right")
