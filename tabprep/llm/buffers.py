@@ -129,6 +129,12 @@ def runs(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
 
 
+def pairs(ids: np.ndarray, hit_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index pairs of documents and sorted hits with equal ids."""
+    low, high = np.searchsorted(hit_ids, ids, "left"), np.searchsorted(hit_ids, ids, "right")
+    return np.repeat(np.arange(len(ids)), high - low), ranges(low, high - low)
+
+
 def parcels(bucket: np.ndarray, **arrays: np.ndarray) -> pa.RecordBatch:
     """One row for each bucket in use, holding its entries of every array as packed bytes."""
     order = np.argsort(bucket, kind="stable")

@@ -223,7 +223,7 @@ class SuffixFamily:
                 hit = {k: v[~again] for k, v in hit.items()}
                 ids = texts["doc_id"].to_numpy()
                 for i, j, data, offsets in b.text_chunks(texts["text"]):
-                    row, at = _pairs(ids[i:j], hit["doc_id"])
+                    row, at = b.pairs(ids[i:j], hit["doc_id"])
                     if not len(row):
                         continue
                     spans = b.Spans(data)
@@ -276,7 +276,7 @@ class SuffixFamily:
             hit = {k: v[order] for k, v in hit.items()}
             ids, made = texts["doc_id"].to_numpy(), []
             for i, j, data, offsets in b.text_chunks(texts["text"]):
-                row, at = _pairs(ids[i:j], hit["doc_id"])
+                row, at = b.pairs(ids[i:j], hit["doc_id"])
                 start = offsets[row] + hit["start"][at]
                 end = np.minimum(start + hit["windows"][at] + length - 1, offsets[row + 1])
                 gone = b.covered(len(data), start, end)
@@ -312,12 +312,6 @@ class SuffixFamily:
         )
 
 
-def _pairs(ids: np.ndarray, hit_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Index pairs of documents and sorted hits with equal ids."""
-    low, high = np.searchsorted(hit_ids, ids, "left"), np.searchsorted(hit_ids, ids, "right")
-    return np.repeat(np.arange(len(ids)), high - low), b.ranges(low, high - low)
-
-
 def _window_parcels(hit: dict, at: np.ndarray, stretch: np.ndarray, hashes: np.ndarray, parts: int) -> pa.RecordBatch:
     """Pack stretches by anchor, each with six bytes of the hash of every window."""
     bucket = (hit["anchor"][at] % np.uint64(parts)).astype(np.int32)
