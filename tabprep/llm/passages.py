@@ -22,7 +22,7 @@ from tabprep.llm import buffers as b
 
 #: Perfect difference covers: every remainder but 0 is the difference of exactly one pair.
 COVERS = {1: (0,), 3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16), 31: (0, 1, 3, 8, 12, 18)}
-SHELVES = 8
+SHELVES = 2
 
 #: Words are anything between ASCII white space.
 INSIDE = np.ones(256, bool)

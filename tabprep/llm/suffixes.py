@@ -35,7 +35,7 @@ from tabprep.session import work_dir
 
 GRAM = 16
 #: Documents are brought together with their matches in so many groups for each shuffle partition.
-SHELVES = 8
+SHELVES = 2
 
 _ENTRY = {"anchor": "u8", "content": "u8", "doc_id": "i8", "start": "i4", "windows": "i4"}
 _SPAN = {"doc_id": "i8", "start": "i4", "windows": "i4"}
