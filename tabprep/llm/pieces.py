@@ -10,7 +10,6 @@ those of the ``sentencepiece`` library itself.
 
 from __future__ import annotations
 
-import json
 import os
 import struct
 from collections.abc import Iterator
@@ -175,10 +174,9 @@ def model_file(folder: str | None = None, name: str = "piece_bpe_32k.model") ->
         return file.read()
 
 
-def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Ids of every whole document, and whether decoding them gives the text back."""
-    encoded = encode_documents(spark.read.parquet(f"{folder}/documents.parquet"), model_file())
-    return encoded.select(
+def encoded_with_check(docs: DataFrame, model: bytes) -> DataFrame:
+    """``doc_id``, ``n_tokens``, ``ids`` and whether these decode to the very text (``round_trip``)."""
+    return encode_documents(docs, model).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         "ids",
@@ -186,6 +184,6 @@ def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def describe(model: PieceModel) -> str:
-    """One line of JSON on what a model is made of."""
-    return json.dumps({"pieces": len(model.pieces), "bpe": model.kind == BPE, "byte_fallback": model.byte_fallback, "dummy_prefix": model.dummy_prefix, "squeeze_spaces": model.squeeze_spaces, "charsmap": len(model.charsmap)})
+def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every whole document."""
+    return encoded_with_check(spark.read.parquet(f"{folder}/documents.parquet"), model_file())
