@@ -133,8 +133,8 @@ def learn_costs(pages: DataFrame, sample: int = SAMPLE) -> dict[str, float]:
         yield pa.RecordBatch.from_arrays(columns, names=["tag", "inside", "outside"])
 
     labelled = pages.where(F.col("html").rlike("(?is)<(article|main)\\b.*</(article|main)\\s*>")).select("page_id", "html")
-    chosen = labelled.orderBy(F.xxhash64("page_id"), "page_id").limit(sample)
-    counts = chosen.mapInArrow(count, "tag string, inside long, outside long").groupBy("tag").agg(F.sum("inside"), F.sum("outside"))
+    chosen = labelled.select("page_id").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(sample)
+    counts = labelled.join(F.broadcast(chosen), "page_id").mapInArrow(count, "tag string, inside long, outside long").groupBy("tag").agg(F.sum("inside"), F.sum("outside"))
     rows = counts.orderBy(F.desc("sum(outside)"), "tag").limit(1000).collect()
     return {tag: max(LEAST, SCALE * math.log((outside + 1) / (inside + 1))) for tag, inside, outside in rows}
 
