@@ -6,6 +6,9 @@ the pieces with their unigram scores or, for BPE models, the merges that their
 order implies, and bytes for characters without a piece.  Batches are encoded
 and decoded on all threads of a task.  ``parity_report`` compares the ids with
 those of the ``sentencepiece`` library itself.
+
+Where no piece goes on behind a word, the ids of a text are those of its words
+one after the other, so a task encodes each different word once.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ import os
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +25,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tabprep.llm import buffers as b
+
 SPACE = "▁"
 UNIGRAM, BPE = 1, 2
 UNKNOWN, CONTROL, USER_DEFINED, BYTE = 2, 3, 4, 6
-#: Characters of text that are encoded at once.
+#: Bytes of text that are encoded at once.
 BATCH = 1 << 20
+#: Different words whose ids a task remembers.
+MEMORY = 500_000
 
 
 @dataclass
@@ -33,7 +41,7 @@ class PieceModel:
     pieces: list[tuple[str, float, int]] = field(default_factory=list)
     kind: int = UNIGRAM
     byte_fallback: bool = False
-    charsmap: bytes = b""
+    charsmap: bytes = bytes()
     dummy_prefix: bool = True
     squeeze_spaces: bool = True
 
@@ -68,7 +76,7 @@ def read_model(data: bytes) -> PieceModel:
         if number == 1:
             parts = dict(_fields(value))
             score = struct.unpack("<f", parts[2])[0] if 2 in parts else 0.0
-            model.pieces.append((parts.get(1, b"").decode(), score, parts.get(3, 1)))
+            model.pieces.append((parts.get(1, bytes()).decode(), score, parts.get(3, 1)))
         elif number == 2:
             parts = dict(_fields(value))
             model.kind, model.byte_fallback = parts.get(3, UNIGRAM), bool(parts.get(35, 0))
@@ -119,15 +127,69 @@ def build_tokenizer(model: PieceModel) -> Tokenizer:
     return tokenizer
 
 
-def _batches(texts: list[str]) -> Iterator[tuple[int, int]]:
-    first = size = 0
-    for k, text in enumerate(texts):
-        if k > first and size + len(text) > BATCH:
-            yield first, k
-            first, size = k, 0
-        size += len(text)
-    if first < len(texts):
-        yield first, len(texts)
+def _word_by_word(model: PieceModel) -> bool:
+    """Whether words can be encoded one by one: no piece spans two, and white space stays as it is."""
+    spans = any(SPACE in p.lstrip(SPACE) for p, _, kind in model.pieces if kind not in (UNKNOWN, CONTROL))
+    return not spans and not model.charsmap and not model.squeeze_spaces and model.dummy_prefix
+
+
+class _Words:
+    """Encodes texts word by word and remembers the words of a task, up to ``MEMORY`` of them.
+
+    A word takes the spaces before it along; the last of them is the marker
+    that the tokenizer itself puts before every input.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        self.marker = [tokenizer.token_to_id(SPACE)]
+        self.forget()
+
+    def forget(self) -> None:
+        self.keys, self.at, self.size, self.ids = (np.zeros(0, kind) for kind in ("u8", "i8", "i8", "i4"))
+
+    def learn(self, keys: np.ndarray, words: list[str]) -> None:
+        found = [x.ids or self.marker for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        size = np.fromiter(map(len, found), np.int64, len(found))
+        at = len(self.ids) + np.cumsum(size) - size
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32, int(size.sum()))])
+        keys, at, size = (np.concatenate(x) for x in ((self.keys, keys), (self.at, at), (self.size, size)))
+        order = np.argsort(keys)
+        self.keys, self.at, self.size = keys[order], at[order], size[order]
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts end to end, and where each text's begin."""
+        if not len(data):
+            return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
+        space = data == 0x20
+        begins = space.copy()
+        begins[1:] &= ~space[:-1]
+        heads = np.zeros(len(data) + 1, bool)
+        heads[offsets] = True
+        starts = np.flatnonzero(begins | heads[:-1])
+        ends = np.append(starts[1:], len(data))
+        words = starts + ~heads[starts]
+        keys, first, number = np.unique(b.Spans(data).hash(words, ends), return_index=True, return_inverse=True)
+        if len(self.keys) > MEMORY:
+            self.forget()
+        known = np.minimum(np.searchsorted(self.keys, keys), max(len(self.keys) - 1, 0))
+        new = np.flatnonzero(self.keys[known] != keys) if len(self.keys) else np.arange(len(keys))
+        if len(new):
+            raw = data.tobytes()
+            spans = zip(words[first[new]].tolist(), ends[first[new]].tolist(), strict=True)
+            self.learn(keys[new], [raw[x:y].decode() for x, y in spans])
+        place = np.searchsorted(self.keys, keys)[number]
+        total = np.concatenate([[0], np.cumsum(self.size[place])])
+        return self.ids[b.ranges(self.at[place], self.size[place])], total[np.searchsorted(starts, offsets)]
+
+
+def _encode_texts(tokenizer: Tokenizer, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As :meth:`_Words.encode`, for texts and models whose words depend on each other."""
+    texts = [data[x:y].tobytes().decode() for x, y in zip(offsets[:-1], offsets[1:], strict=True)]
+    # An empty text has no ids, though the marker before the first word would give one.
+    found = [x.ids if t else [] for x, t in zip(tokenizer.encode_batch_fast(texts, add_special_tokens=False), texts, strict=True)]
+    ids = np.fromiter(chain.from_iterable(found), np.int32)
+    return ids, np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int64)
 
 
 def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
@@ -136,29 +198,47 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     Returns ``doc_id``, ``ids`` (array of int), ``decoded`` and ``rest``, which
     holds all columns of ``docs``.  Null texts are empty and have no ids.
     """
-    serialized = build_tokenizer(read_model(model)).to_str()
+    parsed = read_model(model)
+    serialized, by_word = build_tokenizer(parsed).to_str(), _word_by_word(parsed)
+    mark = SPACE.encode()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "true"
+        os.environ.setdefault("RAYON_NUM_THREADS", "2")
         tokenizer = Tokenizer.from_str(serialized)
+        words = _Words(tokenizer)
         for batch in batches:
-            texts = [x or "" for x in batch.column("text").to_pylist()]
-            for i, j in _batches(texts):
-                # An empty text has no ids, though the marker before the first word would give one.
-                found = [x.ids if t else [] for x, t in zip(tokenizer.encode_batch_fast(texts[i:j], add_special_tokens=False), texts[i:j], strict=True)]
-                sizes = np.cumsum([0, *map(len, found)], dtype="i4")
-                ids = pa.ListArray.from_arrays(pa.array(sizes), pa.array(np.fromiter((x for y in found for x in y), "i4", int(sizes[-1]))))
-                decoded = pa.array(tokenizer.decode_batch(found, skip_special_tokens=False), pa.string())
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(i, j - i), ids, decoded, batch.column("rest").slice(i, j - i)],
-                    names=["doc_id", "ids", "decoded", "rest"],
-                )
+            for i, j, data, offsets in b.text_chunks(batch.column("text"), BATCH):
+                if by_word and mark not in data.tobytes():
+                    ids, first = words.encode(data, offsets)
+                else:
+                    ids, first = _encode_texts(tokenizer, data, offsets)
+                arrays = pa.ListArray.from_arrays(pa.array(first.astype("i4")), pa.array(ids))
+                decoded = _decoded(tokenizer, ids, first, parsed)
+                columns = [batch.column("doc_id").slice(i, j - i), arrays, decoded, batch.column("rest").slice(i, j - i)]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "ids", "decoded", "rest"])
 
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.struct("*").alias("rest"))
     kinds = {k: rows.schema[k].dataType.simpleString() for k in ("doc_id", "rest")}
     return rows.mapInArrow(encode, f"doc_id {kinds['doc_id']}, ids array<int>, decoded string, rest {kinds['rest']}")
 
 
+def _decoded(tokenizer: Tokenizer, ids: np.ndarray, first: np.ndarray, model: PieceModel) -> pa.Array:
+    """Texts of the ids: the pieces' bytes end to end, without the marker before each text."""
+    if not model.dummy_prefix or model.charsmap:
+        return pa.array(tokenizer.decode_batch([ids[x:y].tolist() for x, y in zip(first[:-1], first[1:], strict=True)], skip_special_tokens=False))
+    pieces = [bytes([int(p[1:-1], 16)]) if kind == BYTE else p.replace(SPACE, " ").encode() for p, _, kind in model.pieces]
+    size = np.array([len(p) for p in pieces])
+    table, at = np.frombuffer(bytes().join(pieces), np.uint8), np.cumsum(size) - size
+    text = table[b.ranges(at[ids], size[ids])]
+    ends = np.concatenate([[0], np.cumsum(size[ids])])[first]
+    filled = np.diff(ends) > 0
+    kept = np.delete(text, ends[:-1][filled])
+    offsets = ends - np.concatenate([[0], np.cumsum(filled)])
+    raw = pa.Array.from_buffers(pa.large_binary(), len(filled), [None, pa.py_buffer(offsets), pa.py_buffer(kept)])
+    return raw.cast(pa.large_string()).cast(pa.string())
+
+
 def parity_report(texts: list[str], model: bytes) -> list[str]:
     """The texts whose ids differ from those of the ``sentencepiece`` library."""
     import sentencepiece
