@@ -91,7 +91,7 @@ def _content(page: str) -> list[tuple[str, str, str]]:
                             break
                 if not depth:
                     at = end + 1
-                    kept.append(("hr", "", ""))
+                    kept.append(("", " ", ""))
                     continue
         kept.append(tokens[at])
         at += 1
