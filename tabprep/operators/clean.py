@@ -136,12 +136,14 @@ def numeric_stats(vc: DataFrame) -> DataFrame:
         F.sum(n).alias("rows"),
         F.sum(F.when(x.isNotNull(), n)).alias("numbers"),
         F.sum(x * n).alias("total"),
+        F.min(x).alias("min"),
         F.max(x).alias("max"),
     )
     facts = {r["variable"]: r for r in first.collect()}
     spark = vc.sparkSession
     with_numbers = {k: r for k, r in facts.items() if r["numbers"]}
-    means = {k: r["total"] / r["numbers"] for k, r in with_numbers.items()}
+    # Rounding may put the mean of equal numbers just beside them.
+    means = {k: min(max(r["total"] / r["numbers"], r["min"]), r["max"]) for k, r in with_numbers.items()}
     if with_numbers:
         mean_map = F.create_map(*[c for k in with_numbers for c in (F.lit(k), F.lit(means[k]))])
         max_map = F.create_map(*[c for k in with_numbers for c in (F.lit(k), F.lit(with_numbers[k]["max"]))])

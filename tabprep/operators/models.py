@@ -108,11 +108,3 @@ def build(kind: str, arities: Sequence[int], seed: int = 42, k: int = 5):
 def scored(model, df: DataFrame, kind: str, keep: Sequence[str]) -> DataFrame:
     """(keep..., score) of ``df`` under a fitted model."""
     return model.transform(df).select(*keep, score_column(kind).alias("score"))
-
-
-def vector_arities(df: DataFrame, column: str = "features") -> list[int]:
-    return categorical_arities(df.schema[column].metadata)
-
-
-def fit_pipeline(stages: list, df: DataFrame) -> PipelineModel:
-    return Pipeline(stages=stages).fit(df)

@@ -224,7 +224,9 @@ def fit_and_score_model(spark: SparkSession, df: DataFrame, out: str, seed: int
     scored = reloaded.transform(held).select(
         F.col("split").alias("segment"), "label", models.score_column("gbt").alias("score")
     )
-    return reloaded, scored
+    # Written first: the metrics read the scores several times, and each read would prepare all rows again.
+    scored.write.mode("overwrite").parquet(f"{out}/scored")
+    return reloaded, spark.read.parquet(f"{out}/scored")
 
 
 def raw_to_grade(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
@@ -265,7 +267,3 @@ def score_new_applicants(spark: SparkSession, folder: str) -> DataFrame:
     out = work_dir(spark, "score-new-applicants")
     path = fit_scoring_model(spark, folder, out)
     return score_applicants(PipelineModel.load(path), read_table(spark, folder, SCORE))
-
-
-def target_column(df: DataFrame) -> str:
-    return quote_name("target")

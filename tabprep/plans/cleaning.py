@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tabprep.operators import clean, inference, profile
 from tabprep.operators.columns import melt, melt_records, variable_columns
+from tabprep.session import work_dir
 from tabprep.sources.tables import read_table
 from tabprep.sources.lookup import lookup_join
 
@@ -189,9 +190,6 @@ def drop_constant_columns(spark: SparkSession, folder: str) -> DataFrame:
     return melt(df, kept, keep=["ID"], name="column")
 
 
-def fitted_cleaning(df: DataFrame, types: dict[str, str] | None = None) -> clean.CleaningSpec:
-    return clean.fit_cleaning(df, types=types)
-
 
 def long_cleaned(cleaned: DataFrame, spec: clean.CleaningSpec, with_target: bool = True) -> DataFrame:
     """(ID, column, number, text) rows of a cleaned table: DEC_ in number, STR_ and target in text."""
@@ -208,10 +206,16 @@ def long_cleaned(cleaned: DataFrame, spec: clean.CleaningSpec, with_target: bool
     return melt_records(cleaned, records, ["number", "text"], ["double", "string"], keep=["ID"])
 
 
-def auto_clean(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole table cleaned by inferred type, in long form (ID, column, number, text)."""
+def auto_clean(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The whole table cleaned by inferred type, in long form (ID, column, number, text).
+
+    The fitted cleaning is saved in ``out`` (a new work folder by default) as an
+    ``AutoCleanModel`` for later tables; the rows are cleaned by the saved one.
+    """
     df = read_table(spark, folder, TRAIN)
-    spec = clean.fit_cleaning(df)
+    path = f"{out or work_dir(spark, 'auto-clean')}/cleaner"
+    clean.AutoCleaner().fit(df).write().overwrite().save(path)
+    spec = clean.AutoCleanModel.load(path).cleaning()
     return long_cleaned(spec.apply(df), spec)
 
 
@@ -240,7 +244,6 @@ def sample_rows(spark: SparkSession, folder: str, fraction: float = 0.2, seed: i
 
 def csv_sink(spark: SparkSession, folder: str) -> DataFrame:
     """The raw export written as headered CSV and read back with every column as text."""
-    from tabprep.session import work_dir
     from tabprep.sources import files
 
     path = work_dir(spark, "csv-sink")

@@ -174,7 +174,3 @@ def auc_grade(spark: SparkSession, folder: str) -> DataFrame:
     """(model, segment, auc, grade) of the stored held-out scores."""
     auc = evaluation.roc_auc(read_table(spark, folder, "model_scores"), ["model", "segment"])
     return auc.select("model", "segment", "auc", evaluation.auc_grade(F.col("auc")).alias("grade"))
-
-
-def numeric_vector(rows: DataFrame) -> DataFrame:
-    return rows.select("row_id", array_to_vector("numeric").alias("v"))

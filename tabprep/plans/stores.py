@@ -12,15 +12,21 @@ from tabprep.sources.tables import read_table, table_path
 TRAIN = "applicant_train"
 
 
-def type_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """(variable, data_type, source): stored types for the full-table key win, the others are inferred and saved."""
+def type_catalog(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """(variable, data_type, source): stored types for the full-table key win, the others are inferred and saved.
+
+    Types saved in ``out`` by an earlier call are used again; without it each call starts a new store.
+    """
     df = read_table(spark, folder, TRAIN)
-    catalog = TypeCatalog(spark, work_dir(spark, "type-catalog"), [table_path(folder, "type_catalog")])
+    catalog = TypeCatalog(spark, out or work_dir(spark, "type-catalog"), [table_path(folder, "type_catalog")])
     return catalog.resolve(df, dataset_key(TRAIN, 1.0, 0), variable_columns(df))
 
 
-def value_counts_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    """(dataset_key, variable, value, n) of every variable, counting only those not yet stored."""
+def value_counts_incremental(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """(dataset_key, variable, value, n) of every variable, counting only those not yet stored.
+
+    Counts saved in ``out`` by an earlier call are used again; without it each call starts a new store.
+    """
     df = read_table(spark, folder, TRAIN)
-    store = CountStore(spark, work_dir(spark, "count-store"), [table_path(folder, "count_cache")])
+    store = CountStore(spark, out or work_dir(spark, "count-store"), [table_path(folder, "count_cache")])
     return store.counts(df, dataset_key(TRAIN, 1.0, 0), variable_columns(df))

@@ -19,20 +19,23 @@ from tabprep.sources.stores import read_parquet_or_none
 NULL_MARKER = "\\N"
 
 
-def read_csv_as_text(spark: SparkSession, path: str, null_marker: str | None = None) -> DataFrame:
+def read_csv_as_text(
+    spark: SparkSession, path: str, null_marker: str | None = None, multi_line: bool = False
+) -> DataFrame:
     """A headered CSV with every column as a nullable string.
 
     The header is read first to build an all-text schema, so no sampling
-    pass infers types.  Quoted fields may hold commas, quotes and newlines.
+    pass infers types.  Quoted fields may hold commas and quotes; newlines only
+    with ``multi_line``, for which each file has to be read by a single task.
     Empty fields read as NULL unless ``null_marker`` names the text that
     stands for NULL, as in files written by :func:`write_csv`.
     """
-    header = spark.read.option("header", True).option("inferSchema", False).option("multiLine", True).csv(path).columns
+    header = spark.read.option("header", True).option("inferSchema", False).option("escape", '"').csv(path).columns
     schema = StructType([StructField(c, StringType(), True) for c in header])
     reader = (
         spark.read.schema(schema)
         .option("header", True)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("escape", '"')
         .option("mode", "FAILFAST")
     )
@@ -71,14 +74,15 @@ def parquet_read_through(spark: SparkSession, csv_path: str, parquet_path: str,
 def json_read_through(spark: SparkSession, csv_path: str, json_path: str, null_marker: str | None = None) -> DataFrame:
     """The JSON-lines copy of a CSV export, converting it first when the copy is missing.
 
-    The copy is read back with the CSV's all-text schema, which keeps the
-    column order and columns that hold only NULLs.
+    The copy is read back with the CSV's all-text schema, which is stored
+    beside it: that keeps the column order and columns that hold only NULLs,
+    and the CSV is no longer needed.
     """
-    source = read_csv_as_text(spark, csv_path, null_marker)
-    try:
-        return spark.read.schema(source.schema).json(json_path).select(*source.columns)
-    except Exception as e:
-        if "PATH_NOT_FOUND" not in str(e):
-            raise
-    source.write.mode("errorifexists").json(json_path)
-    return spark.read.schema(source.schema).json(json_path).select(*source.columns)
+    columns = f"{json_path.rstrip('/')}.columns"
+    known = read_parquet_or_none(spark, columns)
+    if known is None:
+        source = read_csv_as_text(spark, csv_path, null_marker)
+        source.write.mode("errorifexists").json(json_path)
+        source.limit(0).write.parquet(columns)
+        known = spark.read.parquet(columns)
+    return spark.read.schema(known.schema).json(json_path).select(*known.columns)

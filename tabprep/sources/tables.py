@@ -22,9 +22,14 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True)
     return spread_partitions(df) if spread else df
 
 
+# Inputs of more bytes than this are never shuffled just to fill idle cores.
+SPREAD_BYTES = 256 << 20
+
+
 def spread_partitions(df: DataFrame) -> DataFrame:
-    """Round-robin repartition when the input has fewer partitions than cores."""
+    """Round-robin repartition when a small input has fewer partitions than cores."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size <= SPREAD_BYTES and df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df

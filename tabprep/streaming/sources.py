@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -25,8 +23,6 @@ def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
-    if "://" not in path:
-        return os.path.isdir(path)
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

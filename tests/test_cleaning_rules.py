@@ -65,10 +65,10 @@ def test_cap_merges_beyond_32(spark):
 
 
 def test_merge_rare_needs_two(spark):
-    vc = profile.value_counts(one_column(spark, ["f"] * 100 + ["a"] * 9 + ["b"] * 10))
+    vc = profile.value_counts(one_column(spark, ["often"] * 31 + ["nine"] * 9 + ["ten"] * 10))
     assert clean.rare_values(vc).count() == 0
-    vc = profile.value_counts(one_column(spark, ["f"] * 100 + ["a"] * 2 + ["b"] * 3))
-    assert {r["value"] for r in clean.rare_values(vc).collect()} == {"a", "b"}
+    vc = profile.value_counts(one_column(spark, ["often"] * 31 + ["nine"] * 9 + ["five"] * 5 + ["once"]))
+    assert {r["value"] for r in clean.rare_values(vc).collect()} == {"nine", "five", "once"}
 
 
 def test_drop_constant(spark):
@@ -119,16 +119,16 @@ def test_auto_cleaner_saves_and_applies(spark, scratch, small_dir):
 
 def test_indexer_ranks_and_unseen(spark, scratch):
     # made-up rows for the test
-    df = spark.createDataFrame([("a", "e"), ("b", "f"), ("b", "g"), ("a", "h"), ("b", "h")], "STR1 string, STR2 string")
+    df = spark.createDataFrame([("tea", "9"), ("rum", "7"), ("rum", "8"), ("rum", "7"), ("tea", "10"), ("ale", "7")], "STR1 string, STR2 string")
     model = encode.CategoryIndexer(inputCols=["STR1", "STR2"], outputCols=["ISTR_STR1", "ISTR_STR2"]).fit(df)
-    assert model.label_lists() == [["b", "a"], ["h", "e", "f", "g"]]
+    assert model.label_lists() == [["rum", "tea", "ale"], ["7", "10", "8", "9"]]
     model.write().overwrite().save(f"{scratch}/indexer")
     again = encode.CategoryIndexModel.load(f"{scratch}/indexer")
-    assert again.arities() == [3, 5]
-    new = spark.createDataFrame([("a", "zzz"), (None, "g")], "STR1 string, STR2 string")
+    assert again.arities() == [4, 5]
+    new = spark.createDataFrame([("tea", "zzz"), (None, "8")], "STR1 string, STR2 string")
     rows = again.transform(new).collect()
     assert (rows[0]["ISTR_STR1"], rows[0]["ISTR_STR2"]) == (1.0, 4.0)
-    assert (rows[1]["ISTR_STR1"], rows[1]["ISTR_STR2"]) == (2.0, 3.0)
+    assert (rows[1]["ISTR_STR1"], rows[1]["ISTR_STR2"]) == (3.0, 2.0)
     meta = again.transform(new).schema["ISTR_STR2"].metadata["ml_attr"]
     assert meta["type"] == "nominal" and len(meta["vals"]) == 5
 
@@ -163,3 +163,13 @@ def test_preparation_round_trip(spark, scratch, small_dir):
     a = prep.transform(score).select("ID", "features")
     b = again.transform(score).select("ID", "features")
     assert a.count() == score.count() and a.exceptAll(b).count() == 0
+
+
+def test_mean_of_equal_numbers_is_that_number(spark):
+    # made-up column for the test: the sum of eleven times 0.03 divided by eleven rounds below 0.03
+    df = one_column(spark, ["0.03"] * 11 + [""])
+    name = next(c for c in df.columns if c != "ID")
+    mean = clean.numeric_stats(profile.value_counts(df.select(name))).first()["mean"]
+    assert mean == 0.03
+    labels = [r[0] for r in df.select(clean.bucket_by_mean(name, mean)).distinct().collect()]
+    assert len(labels) == 2 and not any(x.startswith(">") for x in labels)

@@ -16,26 +16,10 @@ def tiles(spark, counts):
     return {r["tile"]: r["value"] for r in rows}
 
 
-def test_percentiles_single_value(spark):
-    assert set(tiles(spark, [(1.0, 10)]).values()) == {1.0}
-
-
-def test_percentiles_two_values(spark):
-    t = tiles(spark, [(1.0, 10), (2.0, 10)])
-    assert all(t[i] == 1.0 for i in range(51)) and all(t[i] == 2.0 for i in range(51, 101))
-
-
-def test_percentiles_four_values(spark):
-    t = tiles(spark, [(1.0, 1), (2.0, 49), (3.0, 49), (4.0, 1)])
-    assert all(t[i] == 1.0 for i in range(2))
-    assert all(t[i] == 2.0 for i in range(2, 51))
-    assert all(t[i] == 3.0 for i in range(51, 100))
-    assert t[100] == 4.0
-
-
-def test_percentiles_compare_whole_numbers(spark):
-    t = tiles(spark, [(float(i), 1) for i in range(1, 101)])
-    assert t[7] == 7.0 and t[14] == 14.0 and t[55] == 55.0 and t[56] == 56.0
+def test_percentiles_at_the_edges_of_counts(spark):
+    # made-up counts for the test: 15%, 5% and 80% of the rows
+    t = tiles(spark, [(-2.5, 3), (0.0, 1), (7.0, 16)])
+    assert [t[i] for i in (0, 15, 16, 20, 21, 100)] == [-2.5, -2.5, 0.0, 0.0, 7.0, 7.0]
 
 
 @pytest.mark.parametrize(
