@@ -26,52 +26,39 @@ def top_rows(
     return keep
 
 
-def running_total(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    order_col: str,
-    weight_col: str,
-    cum_name: str = "cum",
-    total_name: str = "total",
-    buckets: int = 64,
-) -> DataFrame:
-    """Add the running sum of ``weight_col`` in ``order_col`` order, and the group total.
+def running_sums(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], sums: dict[str, str]) -> DataFrame:
+    """Add, for each ``weight: name`` of ``sums``, the running sum of ``weight`` in ``order`` within the group.
 
-    ``order_col`` must be unique within a group (aggregate first), so the
-    running sum at a row counts every row up to and including its value.
+    ``order`` must tell all rows of a group apart (aggregate first), so the
+    running sum at a row counts every row up to and including it.
 
-    A window over a whole group would sort every distinct value of the group
-    in one task.  Instead each group is cut into about ``buckets`` ranges of
-    ``order_col`` at approximate quantiles of its distinct values; bucket
-    totals (a few rows per group) give the offset of each bucket, and the
-    exact running sum is finished by a window inside each bucket, so no task
-    holds more than about 1/``buckets`` of a group.  The input is read by
-    several branches, so it is written to the checkpoint folder first and
-    computed once.
+    A window over a whole group would sort all of it in one task.  Instead
+    the table is range-partitioned by group and order, so that a large group
+    spans many partitions; the sums of each group's earlier partitions (one
+    row per group and partition) are added to a window inside the partition.
+    The partition of each row is written down before it is used, so a
+    recomputed task can't move rows.
     """
     groups = list(group_cols)
-    x = F.col(order_col)
-    if buckets <= 1:
-        ordered = Window.partitionBy(*groups).orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        whole = Window.partitionBy(*groups)
-        return df.withColumn(cum_name, F.sum(weight_col).over(ordered)).withColumn(
-            total_name, F.sum(weight_col).over(whole)
-        )
-    df = materialize(df)
-    fractions = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
-    accuracy = max(10_000, 100 * buckets)
-    bounds = df.groupBy(*groups).agg(F.percentile_approx(x, fractions, accuracy).alias("_bounds"))
-    with_bounds = lookup_join(df, bounds, groups, how="inner")
-    bucketed = with_bounds.withColumn("_bucket", F.size(F.filter(F.col("_bounds"), lambda b: b < x))).drop("_bounds")
-    per_bucket = bucketed.groupBy(*groups, "_bucket").agg(F.sum(weight_col).alias("_bucket_sum"))
-    before = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*groups)
-    offsets = per_bucket.select(
-        *groups,
-        "_bucket",
-        F.coalesce(F.sum("_bucket_sum").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_bucket_sum").over(whole).alias(total_name),
+    ranged = df.repartitionByRange(*[F.col(g) for g in groups], *order)
+    placed = materialize(ranged.withColumn("_part", F.spark_partition_id()))
+    per_part = placed.groupBy(*groups, "_part").agg(*[F.sum(w).alias(f"_sum_{w}") for w in sums])
+    before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select(
+        *groups, "_part", *[F.coalesce(F.sum(f"_sum_{w}").over(before), F.lit(0)).alias(f"_offset_{w}") for w in sums]
     )
-    inside = Window.partitionBy(*groups, "_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    joined = lookup_join(bucketed, offsets, [*groups, "_bucket"], how="inner")
-    return joined.withColumn(cum_name, F.col("_offset") + F.sum(weight_col).over(inside)).drop("_bucket", "_offset")
+    inside = Window.partitionBy(*groups, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    joined = lookup_join(placed, offsets, [*groups, "_part"], how="inner")
+    return joined.select(
+        *df.columns, *[(F.col(f"_offset_{w}") + F.sum(w).over(inside)).alias(name) for w, name in sums.items()]
+    )
+
+
+def running_total(
+    df: DataFrame, group_cols: Sequence[str], order_col: str, weight_col: str, cum_name: str = "cum", total_name: str = "total"
+) -> DataFrame:
+    """Add the running sum of ``weight_col`` in ``order_col`` order, and the group total."""
+    groups = list(group_cols)
+    cum = running_sums(df, groups, [F.col(order_col)], {weight_col: cum_name})
+    totals = cum.groupBy(*groups).agg(F.max(cum_name).alias(total_name))
+    return lookup_join(cum, totals, groups, how="inner")

@@ -133,6 +133,25 @@ def test_indexer_ranks_and_unseen(spark, scratch):
     assert meta["type"] == "nominal" and len(meta["vals"]) == 5
 
 
+def test_indexer_keeps_long_label_lists_in_a_table(spark, scratch):
+    # made-up column for the test: every value once but for the last, all with one beginning
+    n = encode.INLINE_LABELS + 500
+    df = spark.range(n).selectExpr("format_string('shared-prefix-%05d', id) AS code", "'x' AS kind")
+    df = df.unionAll(df.where(f"code LIKE '%{n - 1}'"))
+    encode.CategoryIndexer(inputCols=["code", "kind"], outputCols=["i", "k"]).fit(df).write().save(f"{scratch}/long")
+    model = encode.CategoryIndexModel.load(f"{scratch}/long")
+    assert model.arities() == [n + 1, 2]
+    # made-up new rows for the test
+    new = spark.createDataFrame(
+        [(f"shared-prefix-{n - 1:05d}", "x"), ("shared-prefix-00000", "x"), (f"shared-prefix-{n - 2:05d}", "y"), (None, None)],
+        "code string, kind string",
+    )
+    out = PipelineModel(stages=[model]).transform(new)
+    assert out.columns == ["code", "kind", "i", "k"]
+    assert {(r["i"], r["k"]) for r in out.collect()} == {(0.0, 0.0), (1.0, 0.0), (n - 1.0, 1.0), (float(n), 1.0)}
+    assert out.schema["i"].metadata["ml_attr"]["num_vals"] == n + 1
+
+
 def test_label_must_be_usable(spark):
     # made-up labels for the test
     df = spark.createDataFrame([("1",), ("1.0",), ("0",)], "target string")
