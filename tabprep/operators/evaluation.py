@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabprep.operators.ordered import running_total
+from tabprep.operators.ordered import running_sums, running_total
+from tabprep.sources.lookup import lookup_join
 
 # Lower AUC bounds of each grade, best first, and the grade below them all.
 GRADE_STEPS = ((0.9, "excellent"), (0.8, "decent"), (0.7, "fair"), (0.6, "poor"))
@@ -36,6 +37,11 @@ def roc_auc(df: DataFrame, group_cols: Sequence[str], score: str = "score", labe
         F.sum(F.when(F.col(label) == 1.0, 1).otherwise(0)).cast("bigint").alias("p"),
         F.sum(F.when(F.col(label) == 1.0, 0).otherwise(1)).cast("bigint").alias("q"),
     )
+    return auc_of_counts(by_score, group_cols, score)
+
+
+def auc_of_counts(by_score: DataFrame, group_cols: Sequence[str], score: str = "score") -> DataFrame:
+    """(group..., positives, negatives, auc) from one row per group and score with its counts ``p`` and ``q``."""
     cum = running_total(by_score, list(group_cols), score, "q", "cq", "total_q")
     return cum.groupBy(*group_cols).agg(
         F.sum("p").cast("bigint").alias("positives"),
@@ -49,3 +55,33 @@ def roc_auc(df: DataFrame, group_cols: Sequence[str], score: str = "score", labe
         "negatives",
         F.when((F.col("positives") > 0) & (F.col("negatives") > 0), F.col("auc")).alias("auc"),
     )
+
+
+def response_gains(
+    df: DataFrame, group_cols: Sequence[str], score: str = "score", label: str = "label", depths: Sequence[int] = tuple(range(10, 101, 10))
+) -> DataFrame:
+    """(group..., depth, contacted, reached, lift): label-1 rows among the best-scored ``depth`` percent.
+
+    Rows that tie at the cut share it: they add their label-1 rows times the
+    part of them that is contacted.  Rows without a usable score or label are
+    left out; lift is NULL where no row has label 1.
+    """
+    groups = list(group_cols)
+    usable = df.filter(F.col(score).isNotNull() & ~F.isnan(score) & F.col(label).isNotNull() & ~F.isnan(label))
+    by_score = usable.groupBy(*groups, score).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.when(F.col(label) == 1.0, 1).otherwise(0)).cast("bigint").alias("p")
+    )
+    ranked = running_sums(by_score, groups, [F.col(score).desc()], {"n": "through"})
+    totals = by_score.groupBy(*groups).agg(F.sum("n").alias("rows"), F.sum("p").alias("responders"))
+    ranked = lookup_join(ranked, totals, groups, how="inner")
+
+    def reached(depth: int) -> Column:
+        places = F.col("rows") * depth / 100 - (F.col("through") - F.col("n"))
+        return F.sum(F.col("p") * F.least(F.greatest(places / F.col("n"), F.lit(0.0)), F.lit(1.0)))
+
+    wide = ranked.groupBy(*groups, "rows", "responders").agg(*[reached(d).alias(f"reached_{d}") for d in depths])
+    pairs = ", ".join(f"{d}, reached_{d}" for d in depths)
+    long = wide.select(*groups, "rows", "responders", F.expr(f"stack({len(depths)}, {pairs}) AS (depth, reached)"))
+    contacted = F.col("rows") * F.col("depth") / 100
+    lift = F.when(F.col("responders") > 0, (F.col("reached") / contacted) / (F.col("responders") / F.col("rows")))
+    return long.select(*groups, "depth", contacted.alias("contacted"), "reached", lift.alias("lift"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabprep.functions.text import NUMBER_PATTERN, quote_name
@@ -10,16 +10,21 @@ from tabprep.operators.columns import melt
 from tabprep.sources.lookup import lookup_join
 
 
-def label_problems(df: DataFrame, id_col: str = "ID", label: str = "target") -> DataFrame:
-    """(ID, target, reason) of rows whose label is missing, not a number, or not 0 or 1."""
+def label_problem(label: str = "target") -> Column:
+    """Why a row's label can't be used: missing, not a number, or not 0 or 1; NULL for a good one."""
     t = F.col(quote_name(label))
     x = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
-    reason = (
+    return (
         F.when(t.isNull() | (t == ""), "missing")
         .when(x.isNull(), "not_a_number")
         .when(~x.isin(0.0, 1.0), "not_binary")
     )
-    return df.select(F.col(quote_name(id_col)).alias(id_col), t.alias(label), reason.alias("reason")).filter(
+
+
+def label_problems(df: DataFrame, id_col: str = "ID", label: str = "target") -> DataFrame:
+    """(ID, target, reason) of rows whose label is missing, not a number, or not 0 or 1."""
+    shown = F.col(quote_name(label)).alias(label)
+    return df.select(F.col(quote_name(id_col)).alias(id_col), shown, label_problem(label).alias("reason")).filter(
         F.col("reason").isNotNull()
     )
 

@@ -9,7 +9,9 @@ sets.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import PCA, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import array_to_vector
@@ -174,3 +176,52 @@ def auc_grade(spark: SparkSession, folder: str) -> DataFrame:
     """(model, segment, auc, grade) of the stored held-out scores."""
     auc = evaluation.roc_auc(read_table(spark, folder, "model_scores"), ["model", "segment"])
     return auc.select("model", "segment", "auc", evaluation.auc_grade(F.col("auc")).alias("grade"))
+
+
+def response_gains(spark: SparkSession, folder: str) -> DataFrame:
+    """(model, segment, depth, contacted, reached, lift) of the stored held-out scores."""
+    return evaluation.response_gains(read_table(spark, folder, "model_scores"), ["model", "segment"])
+
+
+def tune_gbt(
+    spark: SparkSession, folder: str, depths: Sequence[int] = (4, 8), leaves: Sequence[int] = (1, 20), rounds: int = 100, seed: int = SEED
+) -> DataFrame:
+    """(depth, min_leaf_rows, validation_auc, chosen, test_auc) of boosted trees of each depth and leaf size.
+
+    The model with the best validation AUC is chosen (ties: smaller depth,
+    then larger leaves), saved, and measured on the test rows, which have no
+    part in the choice.  Candidates are fitted side by side, as the trees of one
+    fit rarely fill a cluster.
+    """
+    data, arities = split_vectors(spark, folder, seed)
+    root = work_dir(spark, "tune-gbt")
+    data.write.parquet(f"{root}/rows")
+    data = spark.read.parquet(f"{root}/rows")
+    train = data.filter(F.col("split") == "training")
+
+    def fit(candidate: tuple[int, int]) -> PipelineModel:
+        depth, leaf = candidate
+        return Pipeline(stages=[models.gbt(arities, rounds, depth, seed, min_leaf=leaf)]).fit(train)
+
+    def auc(model: PipelineModel, segment: str) -> float | None:
+        rows = data.filter(F.col("split") == segment)
+        scored = models.scored(model, rows, "gbt", ["label", F.col("split").alias("segment")])
+        found = held_out_auc(scored).first()
+        return found["auc"] if found else None
+
+    candidates = [(d, leaf) for d in depths for leaf in leaves]
+    with ThreadPoolExecutor(len(candidates)) as pool:
+        fitted = list(pool.map(inheritable_thread_target(spark)(fit), candidates))
+    measured = [auc(m, "validation") for m in fitted]
+
+    def merit(i: int) -> tuple[float, int, int]:
+        depth, leaf = candidates[i]
+        return (-1.0 if measured[i] is None else measured[i], -depth, leaf)
+
+    best = max(range(len(candidates)), key=merit)
+    fitted[best].write().save(f"{root}/model")
+    test = auc(PipelineModel.load(f"{root}/model"), "test")
+    rows = [(*c, measured[i], i == best, test if i == best else None) for i, c in enumerate(candidates)]
+    return spark.createDataFrame(
+        rows, "depth int, min_leaf_rows int, validation_auc double, chosen boolean, test_auc double"
+    )
