@@ -124,8 +124,8 @@ def numeric_stats(vc: DataFrame) -> DataFrame:
     """Per variable: distinct values, rows, max, runner-up, mean and population deviation of numbers.
 
     Two hash aggregations over the value counts: the first gives counts,
-    sums and maxima; the second, with each variable's max and mean as
-    literals, gives the runner-up and the squared deviations.  Only one row
+    sums and maxima; the second, with each variable's max and mean joined
+    to it, gives the runner-up and the squared deviations.  Only one row
     per variable is collected in between.
     """
     v = F.col("value")
@@ -144,22 +144,17 @@ def numeric_stats(vc: DataFrame) -> DataFrame:
     with_numbers = {k: r for k, r in facts.items() if r["numbers"]}
     # Rounding may put the mean of equal numbers just beside them.
     means = {k: min(max(r["total"] / r["numbers"], r["min"]), r["max"]) for k, r in with_numbers.items()}
-    if with_numbers:
-        mean_map = F.create_map(*[c for k in with_numbers for c in (F.lit(k), F.lit(means[k]))])
-        max_map = F.create_map(*[c for k in with_numbers for c in (F.lit(k), F.lit(with_numbers[k]["max"]))])
-        mean = F.element_at(mean_map, F.col("variable"))
-        mx = F.element_at(max_map, F.col("variable"))
-        second = (
-            vc.filter(F.col("variable").isin(*with_numbers))
-            .groupBy("variable")
-            .agg(
-                F.max(F.when(x < mx, x)).alias("second"),
-                F.sum(n * (x - mean) * (x - mean)).alias("squares"),
-            )
-            .collect()
-        )
-    else:
-        second = []
+    facts_table = spark.createDataFrame(
+        [(k, r["max"], means[k]) for k, r in with_numbers.items()], "variable string, max double, mean double"
+    )
+    mean, mx = F.col("mean"), F.col("max")
+    # One row per variable with numbers, so never more than the table is wide.
+    second = (
+        vc.join(F.broadcast(facts_table), "variable")
+        .groupBy("variable")
+        .agg(F.max(F.when(x < mx, x)).alias("second"), F.sum(n * (x - mean) * (x - mean)).alias("squares"))
+        .collect()
+    )
     rest = {r["variable"]: r for r in second}
     rows = []
     for k, r in facts.items():

@@ -1,10 +1,9 @@
 """Value counts kept current while raw export files arrive.
 
-The stream is unpivoted and counted with a stateful aggregation whose state
-lives in the checkpoint.  Each micro-batch writes the counts it changed to
-its own partition of a change table (``batch=<id>``), overwriting that
-partition if the batch is replayed after a restart, so every batch lands
-exactly once.  The current counts are the latest row per (variable, value).
+Each micro-batch is unpivoted and counted by itself, and its counts go to its
+own partition of the count table (``batch=<id>``).  A batch replayed after a
+restart reads the same files and overwrites that partition, so every row counts
+once.  The stream keeps no state; the current counts are the sums over batches.
 """
 
 from __future__ import annotations
@@ -17,26 +16,19 @@ from tabprep.operators.profile import long_values
 
 
 def start_value_counts(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True):
-    """Start counting ``stream``'s VAR columns into the change table ``table``."""
+    """Start counting ``stream``'s VAR columns into the count table ``table``."""
     columns = variable_columns(stream)
-    counts = long_values(stream, columns).groupBy("variable", "value").agg(F.count(F.lit(1)).alias("n"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch", F.lit(int(batch_id)))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(table)
-        )
-
-    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+        counts = long_values(batch, columns).groupBy("variable", "value").agg(F.count(F.lit(1)).alias("n"))
+        counts.write.mode("overwrite").parquet(f"{table}/batch={int(batch_id)}")
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
 def current_counts(spark: SparkSession, table: str) -> DataFrame:
-    """(variable, value, n): the count of the latest batch that changed each value."""
-    changes = spark.read.parquet(table)
-    return changes.groupBy("variable", "value").agg(F.max_by("n", "batch").alias("n"))
+    """(variable, value, n): the counts of all batches so far."""
+    return spark.read.parquet(table).groupBy("variable", "value").agg(F.sum("n").alias("n"))

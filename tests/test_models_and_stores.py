@@ -4,11 +4,13 @@ import glob
 import math
 import os
 
+import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
-from tabprep.operators import evaluation, profile, sampling
+from tabprep.operators import evaluation, models, profile, sampling
 from tabprep.plans import features as feature_jobs
 from tabprep.plans import modeling
 from tabprep.sources import stores
@@ -136,3 +138,61 @@ def test_boosted_trees_reach_quality(spark, small_dir):
     rows = modeling.train_gbt(spark, small_dir).collect()
     assert {r["segment"] for r in rows} == {"test", "validation"}
     assert all(r["auc"] >= 0.82 for r in rows)
+
+
+def test_forest_and_svm_reach_quality(spark, small_dir):
+    bars = {"random_forest": 0.82, "svm": 0.70}
+    rows = modeling.compare_models(spark, small_dir, names=tuple(bars)).collect()
+    assert {(r["model"], r["segment"]) for r in rows} == {(m, s) for m in bars for s in ("test", "validation")}
+    assert all(r["auc"] >= bars[r["model"]] for r in rows), rows
+
+
+def test_reloaded_model_gives_equal_scores(spark, scratch, small_dir):
+    data, arities = modeling.split_vectors(spark, small_dir)
+    train, held = data.where("split = 'training'"), data.where("split <> 'training'")
+    stages = [*modeling.reduced_numeric_stages(40, 40 + len(arities), 5), models.gbt(arities, rounds=5, features="reduced")]
+    fitted = Pipeline(stages=stages).fit(train)
+    fitted.write().save(f"{scratch}/model")
+    before, after = (
+        {r["row_id"]: r["score"] for r in models.scored(m, held, "gbt", ["row_id"]).collect()}
+        for m in (fitted, PipelineModel.load(f"{scratch}/model"))
+    )
+    assert before == after and len(before) == held.count() and len(set(before.values())) > 10
+    reduced = fitted.transform(held).first()["reduced"]
+    assert reduced.size == 5 + len(arities)
+
+
+def numeric_slots(folder):
+    table = pd.read_parquet(f"{folder}/feature_rows.parquet").sort_values("row_id")
+    return np.vstack(table["numeric"])
+
+
+def by_row(df, column):
+    return np.array([r[column] for r in df.orderBy("row_id").collect()])
+
+
+def test_scaling_matches_numpy(spark, small_dir):
+    x = numeric_slots(small_dir)
+    deviation = x.std(axis=0, ddof=1)
+    expected = np.where(deviation > 0, x / np.where(deviation > 0, deviation, 1), 0.0)
+    np.testing.assert_allclose(by_row(feature_jobs.scale_features(spark, small_dir), "scaled"), expected, rtol=1e-9)
+
+
+def test_projection_matches_numpy(spark, small_dir):
+    x = numeric_slots(small_dir)
+    _, axes = np.linalg.eigh(np.cov(x, rowvar=False))
+    expected = x @ axes[:, ::-1][:, :5]
+    got = by_row(feature_jobs.pca_project(spark, small_dir), "projected")
+    for i in range(5):
+        sign = np.sign(got[:, i] @ expected[:, i])
+        np.testing.assert_allclose(got[:, i] * sign, expected[:, i], rtol=1e-6, atol=1e-6 * np.abs(expected[:, i]).max())
+
+
+def test_sample_depends_on_the_key_alone(spark, small_dir):
+    df = spark.read.parquet(f"{small_dir}/applicant_train.parquet").select("ID")
+    ids = [r["ID"] for r in sampling.sample_rows(df, 0.2, 42, key="ID").collect()]
+    again = [r["ID"] for r in sampling.sample_rows(df.repartition(5), 0.2, 42, key="ID").collect()]
+    assert sorted(ids) == sorted(again)
+    n = df.count()
+    assert abs(len(ids) - 0.2 * n) <= 5 * math.sqrt(0.16 * n)
+    assert set(ids) != {r["ID"] for r in sampling.sample_rows(df, 0.2, 43, key="ID").collect()}
