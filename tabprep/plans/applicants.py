@@ -183,10 +183,14 @@ def prepare(
     return prep, spark.read.parquet(table_path_out)
 
 
-def prepare_features(spark: SparkSession, folder: str) -> DataFrame:
-    """(ID, label, numeric, categorical) of the raw training table, reusing stored types and counts."""
+def prepare_features(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """(ID, label, numeric, categorical) of the raw training table, reusing stored types and counts.
+
+    A call with the ``out`` of an earlier one goes on where that one stopped;
+    without it each call starts in a new work folder.
+    """
     df = read_table(spark, folder, TRAIN)
-    out = work_dir(spark, "prepare-features")
+    out = out or work_dir(spark, "prepare-features")
     key = dataset_key(TRAIN, 1.0, 0)
     _, table = prepare(
         spark,

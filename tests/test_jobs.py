@@ -30,14 +30,12 @@ def test_bad_labels_stop_preparation(spark, scratch, small_dir):
 
 def test_rerun_redoes_only_unfinished_steps(spark, scratch, small_dir):
     df = spark.read.parquet(f"{small_dir}/applicant_train.parquet")
-    key = "applicant_train:1.0:0"
-    paths = dict(type_paths=(f"{small_dir}/type_catalog.parquet",), count_paths=(f"{small_dir}/count_cache.parquet",))
-    _, first = prepare(spark, df, f"{scratch}/run", key=key, **paths)
+    first = applicants.prepare_features(spark, small_dir, out=f"{scratch}/run")
     n = first.count()
     stamp = {p: os.path.getmtime(p) for p in glob.glob(f"{scratch}/run/features/*.parquet")}
     counts = set(glob.glob(f"{scratch}/run/counts/*.parquet"))
     types = set(glob.glob(f"{scratch}/run/types/*.parquet"))
-    _, second = prepare(spark, df, f"{scratch}/run", key=key, **paths)
+    second = applicants.prepare_features(spark, small_dir, out=f"{scratch}/run")
     assert second.count() == n == df.count()
     assert {p: os.path.getmtime(p) for p in glob.glob(f"{scratch}/run/features/*.parquet")} == stamp
     assert set(glob.glob(f"{scratch}/run/counts/*.parquet")) == counts
