@@ -5,8 +5,10 @@ Each tree of the forest is one sorted order of the documents by ``DEPTH`` of
 these values, range-partitioned by Spark, so that similar documents have long
 common prefixes and lie side by side.  A region of that order is as deep as it
 has to be: documents that share one value form a region, and a region of more
-than ``REGION`` documents is divided by further values.  Within a region the
-documents whose signatures agree well enough are candidates.  Their full
+than ``REGION`` documents is divided by further values.  Small parts of it stay
+together with their neighbours and with its most central documents, so nobody
+is left alone.  Within a region the documents whose signatures agree well
+enough are candidates.  Their full
 shingle sets then meet, and only exact similarities make links.
 
 Documents with equal sets are one node of the forest, so thousands of copies
@@ -115,8 +117,20 @@ def _sets(docs: DataFrame, width: int, parts: int) -> DataFrame:
     return dealt.mapInArrow(collapse, "doc_id long, size long, same long, signature binary")
 
 
-def _regions(tree: np.ndarray, values: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
-    """Spans of a sorted order that share a prefix and hold two to ``limit`` documents."""
+def _central(short: np.ndarray, wanted: int) -> np.ndarray:
+    """Documents whose signatures agree best with the most common value at each place."""
+    common = np.array([np.bincount(column, minlength=256).argmax() for column in short.T], np.uint8)
+    return np.argsort(-(short == common).sum(axis=1), kind="stable")[:wanted]
+
+
+def _regions(tree: np.ndarray, values: np.ndarray, short: np.ndarray, limit: int) -> Iterator[np.ndarray]:
+    """Positions in a sorted order that share a prefix, two to about ``limit`` at a time.
+
+    A larger region is divided by its next value.  Parts that are small enough
+    are then packed together with their neighbours, and each pack also meets the
+    region's most central documents, so a document that is alone in its part
+    is still compared with those that share its next shorter prefix.
+    """
     steps = np.concatenate([[True], (tree[1:] != tree[:-1]) | (values[1:, 0] != values[:-1, 0]), [True]])
     cuts = np.flatnonzero(steps)
     size = np.diff(cuts)
@@ -124,14 +138,29 @@ def _regions(tree: np.ndarray, values: np.ndarray, limit: int) -> Iterator[tuple
     while todo:
         low, high, depth = todo.pop()
         if high - low <= limit:
-            yield low, high
-        elif depth < values.shape[1]:
+            yield np.arange(low, high)
+            continue
+        central = low + _central(short[low:high], max(1, limit // 8))
+        if depth < values.shape[1]:
             inner = low + np.flatnonzero(np.diff(values[low:high, depth], prepend=values[low, depth]) != 0)
             cut = [low, *inner.tolist(), high]
-            todo += [(x, y, depth + 1) for x, y in zip(cut[:-1], cut[1:], strict=True) if y - x > 1]
-        else:  # alike in all values: overlapping stretches of the order
-            for start in range(low, high - 1, limit // 2):
-                yield start, min(high, start + limit)
+            pack: list[np.ndarray] = []
+            held = 0
+            for x, y in zip(cut[:-1], cut[1:], strict=True):
+                if y - x > limit:
+                    todo.append((x, y, depth + 1))
+                    continue
+                if held + y - x > limit:
+                    yield np.union1d(np.concatenate(pack), central)
+                    pack, held = [], 0
+                pack.append(np.arange(x, y))
+                held += y - x
+            if pack:
+                yield np.union1d(np.concatenate(pack), central)
+        else:  # alike in all values: overlapping stretches, ordered by the values of the other trees
+            order = low + np.lexsort(short[low:high].T)
+            for start in range(0, high - low - 1, max(1, limit // 2)):
+                yield np.union1d(order[start : start + limit], central)
 
 
 def _agreeing(short: np.ndarray, least: float) -> np.ndarray:
@@ -162,7 +191,7 @@ def _links(doc_id: np.ndarray, size: np.ndarray, shingle: np.ndarray, percent: i
                 root[root == root[other]] = root[k]
 
 
-def near_duplicate_groups(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, percent: int = 80, width: int = 5, region: int = REGION) -> DataFrame:
     """Group documents linked by a Jaccard similarity of at least ``percent`` hundredths.
 
     Compares sets of ``width``-word shingles, with A-Z lower-cased and words
@@ -170,6 +199,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, width: int = 5) ->
     ``component_id``, the smallest document reached over links.  Texts without
     words are linked with nothing; rows without a ``doc_id`` are left out;
     further rows with a ``doc_id`` already seen are judged like the first.
+    About ``region`` documents are compared with each other at a time.
     """
     spark = docs.sparkSession
     parts = b.shuffle_width(spark)
@@ -189,8 +219,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, width: int = 5) ->
         values = b.unpack(table, order="u4")["order"].reshape(-1, DEPTH)
         short = b.unpack(table, short="u1")["short"].reshape(len(doc_id), -1)
         ids, names = [], []
-        for low, high in _regions(tree, values, REGION):
-            own = np.unique(doc_id[low:high][_agreeing(short[low:high], least)])
+        for at in _regions(tree, values, short, region):
+            own = np.unique(doc_id[at][_agreeing(short[at], least)])
             if len(own) > 1:
                 ids.append(own)
                 names.append(np.full(len(own), b.mix(own.view("u8")).sum(), "u8"))

@@ -63,6 +63,33 @@ def test_proximity_matches_allow_inserted_words(spark):
     assert not any(r["n_hit"] for r in contamination(docs, items).collect())
 
 
+def expected_groups(sets):
+    """Smallest member of each text's group, by comparing all pairs."""
+    group = {k: k for k in sets}
+    for x, y in combinations(sorted(sets), 2):
+        if group[x] != group[y] and sets[x] and sets[y] and 100 * len(sets[x] & sets[y]) >= 80 * len(sets[x] | sets[y]):
+            low, high = sorted((group[x], group[y]))
+            group = {k: low if g == high else g for k, g in group.items()}
+    return group
+
+
+def shingles(text):
+    own = (text or "").lower().split()
+    return {tuple(own[i : i + 5]) for i in range(max(len(own) - 4, 1))} if own else set()
+
+
+def test_copies_with_an_added_paragraph_in_a_large_group(spark):
+    rng = random.Random(6)
+    base, rows = words(rng, 300), []
+    for k in range(600):
+        text = list(base)
+        text[rng.randrange(300)] = f"edit{k}"
+        rows.append((k, " ".join(text + words(rng, 45) if k % 10 == 9 else text)))
+    sets = {k: shingles(t) for k, t in rows}
+    got = near_duplicate_groups(documents(spark, rows), region=16).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == expected_groups(sets)
+
+
 def test_near_duplicate_groups(spark):
     rng = random.Random(3)
     base = [words(rng, 90) for _ in range(4)]
@@ -74,16 +101,8 @@ def test_near_duplicate_groups(spark):
         rows.append((k, " ".join(text)))
     rows += [(200, None), (201, ""), (202, "two words"), (203, "Two  WORDS"), (204, rows[0][1])]
 
-    def shingles(text):
-        own = (text or "").lower().split()
-        return {tuple(own[i : i + 5]) for i in range(max(len(own) - 4, 1))} if own else set()
-
     sets = {k: shingles(t) for k, t in rows}
-    group = {k: k for k in sets}
-    for x, y in combinations(sorted(sets), 2):
-        if sets[x] and sets[y] and 100 * len(sets[x] & sets[y]) >= 80 * len(sets[x] | sets[y]) and group[x] != group[y]:
-            low, high = sorted((group[x], group[y]))
-            group = {k: low if g == high else g for k, g in group.items()}
+    group = expected_groups(sets)
     got = near_duplicate_groups(documents(spark, rows)).collect()
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == {k: (len(sets[k]), group[k]) for k in sets}
 
