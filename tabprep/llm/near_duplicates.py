@@ -36,9 +36,10 @@ REGION = 1024
 #: How far below the threshold the share of equal signature values may be: over four deviations.
 SLACK = 0.2
 SHELVES = 2
+#: Documents with an equal set from which that set is broadcast.
+FREQUENT = 1000
 
 _FACTORS = np.random.default_rng(6).integers(0, 1 << 63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_SET = {"content": "u8", "doc_id": "i8", "size": "i4", "values": f"V{4 * TREES * DEPTH}"}
 _PLACED = {"doc_id": "i8", "region": "u8"}
 _SHIPPED = {"region": "u8", "doc_id": "i8", "size": "i4", "shingles": "u8"}
 
@@ -72,8 +73,8 @@ def _signatures(shingle: np.ndarray, first: np.ndarray) -> np.ndarray:
     return values
 
 
-def _sets(docs: DataFrame, width: int, parts: int) -> DataFrame:
-    """``doc_id``, ``size``, ``same`` (smallest document with an equal set) and, for that one, its signature."""
+def _signed(docs: DataFrame, width: int) -> DataFrame:
+    """``doc_id``, ``size``, ``content`` (a hash of the set, or of the id if it is empty) and ``signature``."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,37 +85,29 @@ def _sets(docs: DataFrame, width: int, parts: int) -> DataFrame:
                 total = np.concatenate([[np.uint64(0)], np.cumsum(b.mix(shingle))])
                 content = total[first[1:]] - total[first[:-1]]
                 content = np.where(size > 0, content, b.mix(ids[i:j].view("u8")))
-                values = np.zeros((j - i, len(_FACTORS)), np.uint32)
-                if len(shingle):
-                    values[size > 0] = _signatures(shingle, first)
-                yield b.parcels(
-                    (content % np.uint64(parts)).astype(np.int32),
-                    content=content,
-                    doc_id=ids[i:j],
-                    size=size.astype("i4"),
-                    values=values.view(_SET["values"]).ravel(),
+                values = _signatures(shingle, first) if len(shingle) else np.zeros((0, len(_FACTORS)), np.uint32)
+                ends = np.concatenate([[0], np.cumsum(size > 0)]) * values.itemsize * len(_FACTORS)
+                packed = pa.Array.from_buffers(pa.large_binary(), j - i, [None, pa.py_buffer(ends), pa.py_buffer(values)])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[i:j]), pa.array(size.astype("i8")), pa.array(content.view("i8")), packed.cast(pa.binary())],
+                    names=["doc_id", "size", "content", "signature"],
                 )
 
-    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = b.unpack([x for x in batches if x.num_rows], **_SET)
-        order = np.lexsort((rows["doc_id"], rows["size"], rows["content"]))
-        content, doc_id, size = (rows[k][order] for k in ("content", "doc_id", "size"))
-        new = np.ones(len(order), bool)
-        new[1:] = (content[1:] != content[:-1]) | (size[1:] != size[:-1]) | (size[1:] == 0) & (doc_id[1:] != doc_id[:-1])
-        same = doc_id[new][np.cumsum(new) - 1]
-        signed = new & (size > 0)
-        values = np.where(signed, rows["values"][order], np.zeros(1, _SET["values"]))
-        for k in range(0, len(order), 10_000):
-            part = slice(k, k + 10_000)
-            signature = pa.array([v.tobytes() if s else None for v, s in zip(values[part], signed[part], strict=True)], pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(doc_id[part]), pa.array(size[part].astype("i8")), pa.array(same[part]), signature],
-                names=["doc_id", "size", "same", "signature"],
-            )
-
     rows = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    dealt = rows.mapInArrow(sign, b.parcel_schema(*_SET)).repartitionById(parts, F.col("bucket"))
-    return dealt.mapInArrow(collapse, "doc_id long, size long, same long, signature binary")
+    return rows.mapInArrow(sign, "doc_id long, size long, content long, signature binary")
+
+
+def _with_first(rows: DataFrame, sets: DataFrame, frequent: int = FREQUENT) -> DataFrame:
+    """``doc_id``, ``size`` and ``same``, the smallest document with an equal set.
+
+    Sets of ``frequent`` documents or more are few, so they are broadcast and
+    their documents stay where they are; only the others are shuffled.
+    """
+    key = ["content", "size"]
+    rows = rows.select("doc_id", *key)
+    many = F.broadcast(sets.where(F.col("copies") >= frequent).select(*key, "same"))
+    few = sets.where(F.col("copies") < frequent).select(*key, "same")
+    return rows.join(many, key).union(rows.join(many, key, "left_anti").join(few, key)).select("doc_id", "size", "same")
 
 
 def _central(short: np.ndarray, wanted: int) -> np.ndarray:
@@ -206,8 +199,11 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, width: int = 5, re
     shelves = SHELVES * parts
     least = percent / 100 - SLACK
     path = work_dir(spark, "signatures")
-    _sets(docs, width, parts).write.parquet(path)
-    sets = spark.read.parquet(path)
+    _signed(docs, width).write.parquet(f"{path}/documents")
+    rows = spark.read.parquet(f"{path}/documents")
+    equal = rows.groupBy("content", "size").agg(F.min("doc_id").alias("same"), F.count("*").alias("copies"), F.min("signature").alias("signature"))
+    equal.write.parquet(f"{path}/sets")
+    sets = spark.read.parquet(f"{path}/sets")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Candidates of each region; regions of the same documents in several trees get one name."""
@@ -262,7 +258,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, width: int = 5, re
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found, strict=True)], names=["a", "b"])
 
-    signed = sets.where("signature is not null")
+    signed = sets.where("size > 0").withColumnRenamed("same", "doc_id")
     short = F.concat(*(F.substring("signature", 4 * k + 1, 1) for k in range(TREES * DEPTH)))
     trees = F.explode(F.array(*(F.struct(F.lit(t).alias("tree"), F.substring("signature", 4 * DEPTH * t + 1, 4 * DEPTH).alias("order")) for t in range(TREES))))
     forest = (
@@ -276,9 +272,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, width: int = 5, re
     shipped = texts.groupBy("bucket").cogroup(placed.groupBy("bucket")).applyInArrow(ship, b.parcel_schema(*_SHIPPED))
     links = shipped.repartitionById(parts, F.col("bucket")).mapInArrow(compare, "a long, b long")
     groups = connected_components(links)
-    return sets.join(groups, sets["same"] == groups["node"], "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "same").alias("component_id")
-    )
+    named = sets.join(groups, sets["same"] == groups["node"], "left").withColumn("same", F.coalesce("component", "same"))
+    return _with_first(rows, named).select("doc_id", F.col("size").alias("n_shingles"), F.col("same").alias("component_id"))
 
 
 def _first_of_each(ids: np.ndarray) -> np.ndarray:

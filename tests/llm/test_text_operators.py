@@ -2,9 +2,11 @@
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tabprep.llm.decontamination import contamination
 from tabprep.llm.near_duplicates import near_duplicate_groups
@@ -90,6 +92,16 @@ def test_copies_with_an_added_paragraph_in_a_large_group(spark):
     assert {r["doc_id"]: r["component_id"] for r in got} == expected_groups(sets)
 
 
+def test_copies_of_one_text_are_not_gathered_in_one_task(spark):
+    rng = random.Random(8)
+    copied, others = " ".join(words(rng, 30)), [" ".join(words(rng, 30)) for _ in range(20)]
+    rows = [(k, others[k // 2 % 20] if k < 40 else copied) for k in range(4000)]
+    groups = near_duplicate_groups(documents(spark, rows).repartition(4)).withColumn("task", F.spark_partition_id())
+    got = groups.collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {k: min(k // 2 * 2, 40) for k in range(4000)}
+    assert max(Counter(r["task"] for r in got).values()) < 2000
+
+
 def test_near_duplicate_groups(spark):
     rng = random.Random(3)
     base = [words(rng, 90) for _ in range(4)]
