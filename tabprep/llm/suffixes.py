@@ -10,8 +10,9 @@ text.  Equal windows have equal anchors, so all places where a window occurs
 stand together in that order:
 
 * stretches with equal text match in all of their windows;
-* different stretches that begin alike may match in some, and only their
-  windows are compared one by one.
+* different stretches that begin alike may match in some.  If they are also
+  alike on one side of the anchor, their windows are compared one by one, dealt
+  by their own hashes.
 
 The suffixes of a new batch are put in order together with the arrays that
 exist, and one scan finds their matches.  Two arrays of one rank merge into one
@@ -37,13 +38,18 @@ GRAM = 16
 #: Documents are brought together with their matches in so many groups for each shuffle partition.
 SHELVES = 2
 
-_ENTRY = {"anchor": "u8", "content": "u8", "doc_id": "i8", "start": "i4", "windows": "i4"}
+_ENTRY = {"anchor": "u8", "content": "u8", "doc_id": "i8", "start": "i4", "windows": "i4", "before": "u4", "after": "u4"}
 _SPAN = {"doc_id": "i8", "start": "i4", "windows": "i4"}
 
 
 def _stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Anchor hash, content hash, text index, start in ``data`` and window count of every stretch."""
-    empty = (np.zeros(0, "u8"), np.zeros(0, "u8"), *(np.zeros(0, np.int64) for _ in range(3)))
+    """Anchor hash, content hash, text index, start in ``data`` and window count of every stretch, and hashes of its sides.
+
+    A window has half of its other bytes before its anchor or half of them
+    after it, so stretches with an equal window are alike on one side at least.
+    A side that is shorter than that is 0.
+    """
+    empty = (np.zeros(0, "u8"), np.zeros(0, "u8"), *(np.zeros(0, np.int64) for _ in range(3)), *(np.zeros(0, "u4") for _ in range(2)))
     if not len(data) or np.diff(offsets).max() < length:
         return empty
     n = len(data)
@@ -69,8 +75,14 @@ def _stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.n
     at = anchors[window]
     cuts = np.flatnonzero(np.diff(at, prepend=-1))
     starts, counts = window[cuts], np.diff(np.append(cuts, len(at)))
-    content = b.Spans(data).hash(starts, starts + counts + length - 1)
-    return gram[at[cuts]], content, b.owners(offsets, starts), starts, counts
+    spans, anchor, ends, half = b.Spans(data), at[cuts], starts + counts + length - 1, (length - GRAM + 1) // 2
+    sides = []
+    for low, high in ((anchor - half, anchor), (anchor + GRAM, anchor + GRAM + half)):
+        inside = (low >= starts) & (high <= ends)
+        side = np.zeros(len(anchor), "u4")
+        side[inside] = spans.hash(low[inside], high[inside]).astype("u4") | np.uint32(1)
+        sides.append(side)
+    return gram[anchor], spans.hash(starts, ends), b.owners(offsets, starts), starts, counts, *sides
 
 
 def _array_of(docs: DataFrame, length: int, parts: int) -> DataFrame:
@@ -80,7 +92,7 @@ def _array_of(docs: DataFrame, length: int, parts: int) -> DataFrame:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             for i, _, data, offsets in b.text_chunks(batch.column("text")):
-                anchor, content, text, start, windows = _stretches(data, offsets, length)
+                anchor, content, text, start, windows, before, after = _stretches(data, offsets, length)
                 if len(anchor):
                     yield b.parcels(
                         (anchor % np.uint64(parts)).astype(np.int32),
@@ -89,6 +101,8 @@ def _array_of(docs: DataFrame, length: int, parts: int) -> DataFrame:
                         doc_id=ids[i + text].astype("i8"),
                         start=(start - offsets[text]).astype("i4"),
                         windows=windows.astype("i4"),
+                        before=before,
+                        after=after,
                     )
 
     rows = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -119,6 +133,12 @@ def _first_merged(content: np.ndarray, merged: np.ndarray) -> np.ndarray:
     return picked
 
 
+def _alike(anchor: np.ndarray, side: np.ndarray) -> np.ndarray:
+    """Which stretches have a side in common with another one of their anchor."""
+    _, at, count = np.unique(anchor.astype("u8") << np.uint64(32) | side, return_inverse=True, return_counts=True)
+    return (side > 0) & (count[at] > 1)
+
+
 class SuffixFamily:
     """Suffix arrays of the batches added so far, and the matches between them.
 
@@ -149,7 +169,7 @@ class SuffixFamily:
             rank += 1
         rows = _array_of(docs, self.min_bytes, self.parts).withColumns({"fresh": F.lit(True), "merged": F.lit(True)})
         for path in [*merging, *(path for _, path in self.levels)]:
-            level = self._read("array", [path], "anchor", "content").select("bucket", *_ENTRY)
+            level = self._read("array", [path], *(k for k in _ENTRY if k not in _SPAN)).select("bucket", *_ENTRY)
             rows = rows.union(level.withColumns({"fresh": F.lit(False), "merged": F.lit(path in merging)}))
         parts, first, shelves = self.parts, self.first, self.shelves
 
@@ -169,6 +189,7 @@ class SuffixFamily:
             touched = np.bincount(anchor, weights=fresh) > 0
             varied = np.bincount(anchor, weights=new_content) > 1
             unsure = new_content & (touched & varied)[anchor]
+            unsure[unsure] = _alike(anchor[unsure], entries["before"][unsure]) | _alike(anchor[unsure], entries["after"][unsure])
             for kind, picked in (("whole", whole), ("unsure", unsure), ("array", _first_merged(content, merged))):
                 if picked.any():
                     found = {k: v[picked] for k, v in entries.items()}
@@ -176,9 +197,7 @@ class SuffixFamily:
                         bucket = (found["anchor"] % np.uint64(parts)).astype(np.int32)
                     else:
                         bucket = b.shelf(found["doc_id"], shelves)
-                        del found["content"]
-                        if kind == "whole":
-                            del found["anchor"]
+                        found = {k: found[k] for k in _SPAN}
                     made = b.parcels(bucket, **found)
                     blank = pa.nulls(made.num_rows, pa.binary())
                     columns = [made[k] if k in found else blank for k in _ENTRY]
@@ -208,70 +227,33 @@ class SuffixFamily:
         ``whole_characters`` a character goes only if all of its bytes do.
         """
         length, parts, shelves, first = self.min_bytes, self.parts, self.shelves, self.first
-        whole = self._read("whole", self.batches)
-        unsure = self._read("unsure", self.batches, "anchor").groupBy("bucket")
+        whole, unsure = self._read("whole", self.batches), self._read("unsure", self.batches)
         shelved = b.shelved(docs, shelves).groupBy("bucket")
 
         def windows_of(texts: pa.Table, hits: pa.Table) -> pa.Table:
-            """Hashes of the single windows of stretches that match in part, dealt by anchor."""
-            made = []
-            hit = b.unpack(hits, **_SPAN, anchor="u8")
-            order = np.lexsort((hit["start"], hit["doc_id"]))
-            hit = {k: v[order] for k, v in hit.items()}
-            if len(order):
-                again = (np.diff(hit["doc_id"], prepend=hit["doc_id"][0]) == 0) & (np.diff(hit["start"], prepend=-1) == 0)
-                hit = {k: v[~again] for k, v in hit.items()}
-                ids = texts["doc_id"].to_numpy()
-                for i, j, data, offsets in b.text_chunks(texts["text"]):
-                    row, at = b.pairs(ids[i:j], hit["doc_id"])
-                    if not len(row):
-                        continue
-                    spans = b.Spans(data)
-                    count = hit["windows"][at].astype(np.int64)
-                    start = b.ranges(offsets[row] + hit["start"][at], count)
-                    ends = np.minimum(start + length, len(data))
-                    hashes = spans.hash(start, ends)
-                    stretch = np.repeat(np.arange(len(at)), count)
-                    made.append(_window_parcels(hit, at, stretch, hashes, parts))
-            schema = pa.schema([("bucket", pa.int32()), *((k, pa.binary()) for k in (*_SPAN, "anchor", "hashes"))])
-            return pa.Table.from_batches(made, schema)
-
-        def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            """Runs of windows that occur elsewhere."""
-            kinds = {**_SPAN, "anchor": "u8", "hashes": "V6"}
-            rows = b.unpack([x for x in batches if x.num_rows], **kinds)
-            if not len(rows["anchor"]):
-                return
-            count = rows["windows"].astype(np.int64)
-            stretch = np.repeat(np.arange(len(count)), count)
-            offset = b.ranges(np.zeros(len(count), np.int64), count)
-            key = np.zeros((len(stretch), 8), np.uint8)
-            key[:, :6] = rows["hashes"].view(np.uint8).reshape(-1, 6)
-            key[:, 6:] = rows["anchor"].view(np.uint8).reshape(-1, 8)[:, 4:6][stretch]
-            key = key.view("<u8").ravel()
-            if first:
-                order = np.lexsort((rows["start"][stretch] + offset, rows["doc_id"][stretch], key))
-            else:
-                order = np.argsort(key)
-            key = key[order]
-            same = key[1:] == key[:-1]
-            marked = np.zeros(len(key), bool)
-            marked[1:] |= same
-            if not first:
-                marked[:-1] |= same
-            seen = np.zeros(len(key), bool)
-            seen[order] = marked
-            edge = np.diff(offset, prepend=-1) != 1
-            begins = seen & (edge | ~np.concatenate([[False], seen[:-1]]))
-            at = np.flatnonzero(begins)
-            if len(at):
-                size = np.add.reduceat(seen.astype(np.int64), at)
-                doc_id = rows["doc_id"][stretch[at]]
-                start = (rows["start"][stretch[at]] + offset[at]).astype("i4")
-                yield b.parcels(b.shelf(doc_id, shelves), doc_id=doc_id, start=start, windows=size.astype("i4"))
+            """The different windows of a shelf's stretches that match in part, dealt by their own hashes."""
+            doc_id, _, hashes = _windows(texts, hits, length)
+            made = [_dealt_windows(doc_id, hashes, parts)] if len(hashes) else []
+            return pa.Table.from_batches(made, pa.schema([("bucket", pa.int32()), ("hashes", pa.binary()), ("doc_id", pa.binary())]))
+
+        def elsewhere(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            """For each shelf, those of its windows that occur on another one (with ``first``: on one with an earlier document)."""
+            rows = b.unpack([x for x in batches if x.num_rows], hashes="u8", doc_id="i8")
+            order = np.lexsort((rows["doc_id"], rows["hashes"]))
+            hashes, doc_id = rows["hashes"][order], rows["doc_id"][order]
+            met = _met(hashes, first)
+            if met.any():
+                yield b.parcels(b.shelf(doc_id[met], shelves), hashes=hashes[met])
 
         def cut(texts: pa.Table, hits: pa.Table) -> pa.Table:
-            hit = b.unpack(hits, **_SPAN)
+            kind = {k: hits.filter(pc.equal(hits["kind"], k)) for k in ("whole", "unsure", "elsewhere")}
+            hit = b.unpack(kind["whole"], **_SPAN)
+            doc_id, start, hashes = _windows(texts, kind["unsure"], length)
+            order = np.lexsort((start, doc_id, hashes))
+            doc_id, start, hashes = doc_id[order], start[order], hashes[order]
+            met = _met(hashes, first) | np.isin(hashes, b.unpack(kind["elsewhere"], hashes="u8")["hashes"])
+            single = {"doc_id": doc_id[met], "start": start[met], "windows": np.ones(int(met.sum()), "i4")}
+            hit = {k: np.concatenate([v, single[k]]) for k, v in hit.items()}
             order = np.argsort(hit["doc_id"], kind="stable")
             hit = {k: v[order] for k, v in hit.items()}
             ids, made = texts["doc_id"].to_numpy(), []
@@ -304,24 +286,55 @@ class SuffixFamily:
                 )
             return pa.concat_tables(made) if made else _empty(texts)
 
-        dealt = shelved.cogroup(unsure).applyInArrow(windows_of, b.parcel_schema(*_SPAN, "anchor", "hashes"))
-        partly = dealt.repartitionById(parts, F.col("bucket")).mapInArrow(repeated, b.parcel_schema(*_SPAN))
+        dealt = shelved.cogroup(unsure.groupBy("bucket")).applyInArrow(windows_of, b.parcel_schema("hashes", "doc_id"))
+        met = dealt.repartitionById(parts, F.col("bucket")).mapInArrow(elsewhere, b.parcel_schema("hashes"))
+        hits = whole.withColumn("kind", F.lit("whole")).union(unsure.withColumn("kind", F.lit("unsure")))
+        hits = hits.unionByName(met.withColumn("kind", F.lit("elsewhere")), allowMissingColumns=True)
         rest = b.shelved(docs, shelves).schema["rest"].dataType.simpleString()
-        return shelved.cogroup(whole.union(partly).groupBy("bucket")).applyInArrow(
+        return shelved.cogroup(hits.groupBy("bucket")).applyInArrow(
             cut, f"doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, rest {rest}"
         )
 
 
-def _window_parcels(hit: dict, at: np.ndarray, stretch: np.ndarray, hashes: np.ndarray, parts: int) -> pa.RecordBatch:
-    """Pack stretches by anchor, each with six bytes of the hash of every window."""
-    bucket = (hit["anchor"][at] % np.uint64(parts)).astype(np.int32)
-    order = np.argsort(bucket, kind="stable")
-    rank = np.empty(len(order), np.int64)
-    rank[order] = np.arange(len(order))
-    six = np.ascontiguousarray(hashes.view(np.uint8).reshape(-1, 8)[:, :6]).view("V6").ravel()
-    windows = b.parcels(bucket[stretch], hashes=six)
-    rows = b.parcels(bucket, **{k: hit[k][at] for k in (*_SPAN, "anchor")})
-    return pa.RecordBatch.from_arrays([*rows.columns, windows["hashes"]], names=[*rows.schema.names, "hashes"])
+def _windows(texts: pa.Table, hits: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document, start and hash of every single window of the stretches in ``hits``."""
+    hit = b.unpack(hits, **_SPAN)
+    order = np.lexsort((hit["start"], hit["doc_id"]))
+    hit = {k: v[order] for k, v in hit.items()}
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(hit["doc_id"]) != 0) | (np.diff(hit["start"]) != 0)
+    hit = {k: v[new] for k, v in hit.items()}
+    ids = texts["doc_id"].to_numpy()
+    made = [(np.zeros(0, "i8"), np.zeros(0, "i4"), np.zeros(0, "u8"))]
+    for i, j, data, offsets in b.text_chunks(texts["text"]) if len(order) else ():
+        row, at = b.pairs(ids[i:j], hit["doc_id"])
+        if len(row):
+            count = hit["windows"][at].astype(np.int64)
+            start = b.ranges(offsets[row] + hit["start"][at], count)
+            hashes = b.Spans(data).hash(start, np.minimum(start + length, len(data)))
+            made.append((np.repeat(ids[i + row], count), (start - np.repeat(offsets[row], count)).astype("i4"), hashes))
+    return tuple(np.concatenate(x) for x in zip(*made, strict=True))
+
+
+def _dealt_windows(doc_id: np.ndarray, hashes: np.ndarray, parts: int) -> pa.RecordBatch:
+    """Each different window once, with the smallest document that holds it.
+
+    However common a window is, its task gets one entry from each shelf at most.
+    """
+    order = np.lexsort((doc_id, hashes))
+    doc_id, hashes = doc_id[order], hashes[order]
+    new = ~_met(hashes, True)
+    return b.parcels((hashes[new] % np.uint64(parts)).astype(np.int32), hashes=hashes[new], doc_id=doc_id[new])
+
+
+def _met(hashes: np.ndarray, first: bool) -> np.ndarray:
+    """Which of the sorted hashes occur more than once; with ``first`` all but the first of each."""
+    same = hashes[1:] == hashes[:-1]
+    met = np.zeros(len(hashes), bool)
+    met[1:] = same
+    if not first:
+        met[:-1] |= same
+    return met
 
 
 def _empty(texts: pa.Table) -> pa.Table:

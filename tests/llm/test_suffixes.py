@@ -1,9 +1,10 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from tabprep.llm.suffixes import repeated_passages
+from tabprep.llm.suffixes import _dealt_windows, repeated_passages
 from tests.llm.rows import documents, texts_with_copies
 
 
@@ -54,3 +55,19 @@ def test_empty_table_clashing_columns_and_missing_ids(spark):
     rows = [(1, "a" * 300, "b", 1, None), (None, "a" * 300, "c", 2, "r"), (2, None, None, None, "z"), (2, None, None, None, "z")]
     got = repeated_passages(documents(spark, rows, schema)).orderBy("doc_id").collect()
     assert [(r["doc_id"], r["n_removed"], r["rest"]["bucket"]) for r in got] == [(1, 300, "b"), (2, 0, None), (2, 0, None)]
+
+
+@pytest.mark.parametrize("first", [False, True])
+def test_common_passage_that_goes_on_differently(spark, first):
+    rng = random.Random(3)
+    passage = "".join(rng.choices("abcdef ", k=90))
+    rows = [(i, "".join(rng.choices("abcdef ", k=i % 50)) + passage + "".join(rng.choices("abcdef ", k=80))) for i in range(300)]
+    assert result(repeated_passages(documents(spark, rows), 40, 2, first)) == expected(rows, 40, first)
+
+
+def test_common_windows_are_merged_and_spread_over_tasks():
+    common = np.random.default_rng(1).integers(0, 1 << 63, 80, dtype=np.uint64)
+    dealt = _dealt_windows(np.repeat(np.arange(1000), 80), np.tile(common, 1000), 8)
+    sizes = [len(x.as_py()) // 8 for x in dealt["hashes"]]
+    assert sum(sizes) == 80 and max(sizes) < 40
+    assert set(np.frombuffer(b"".join(x.as_py() for x in dealt["doc_id"]), "i8")) == {0}
