@@ -5,7 +5,8 @@ what labelled pages teach: tags that stand inside articles next to nothing,
 tags that only stand around them many words.  The stretch with the highest sum,
 found in one linear scan, is the article.  Elements that are boilerplate by
 their own name or class (menus, adverts, forms, comments, scripts) neither
-score nor cost and are left out of the text.
+score nor cost and are left out of the text, unless they hold most of the
+article: then they are wrappers around it and count as plain tags.
 
 Pages that mark their article with an ``<article>`` or ``<main>`` element are
 the labelled ones: what lies inside it is text, the rest isn't.  The costs learned
@@ -35,6 +36,9 @@ UNSEEN, LEAST = 0.1, 0.01
 SKIPPED = frozenset(
     "script style noscript template svg canvas iframe object head nav aside footer form button select textarea dialog menu".split()
 )
+#: Those of them that are skipped even around an article, and those skipped on pages that mark none, however long they are.
+HIDDEN = SKIPPED - frozenset("nav aside footer form dialog menu".split())
+UNMARKED = SKIPPED - {"form"}
 #: Words in ``class``, ``id`` or ``role`` that mark menus, adverts, notices, sidebars, comments and the like.
 MARKS = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|sponsor(?:ed)?|promo(?:tion)?|banner|cookies?|consent|gdpr|notice|alert"
@@ -72,25 +76,38 @@ def _tokens(page: str) -> Iterator[tuple[str, str, str]]:
 
 
 def _content(page: str) -> list[tuple[str, str, str]]:
-    """The tokens outside of boilerplate elements; one that is never closed is taken for a plain tag."""
+    """The tokens outside of boilerplate elements; one that is never closed is taken for a plain tag.
+
+    So is one that holds most words of the longest ``<article>``, or else of the
+    longest ``<main>``, or else of the page.
+    """
     tokens = list(_tokens(page))
+    words, ends, opened = [0], {}, {}
+    for k, (name, text, _) in enumerate(tokens):
+        words.append(words[-1] + (0 if name else len(text.split())))
+        if name and not text:
+            opened.setdefault(name, []).append(k)
+        elif name and opened.get(name):
+            ends[opened[name].pop()] = k
+    low, high, never = 0, len(tokens), UNMARKED
+    for kind in _ARTICLE:
+        found = [(words[end] - words[k], k, end) for k, end in ends.items() if tokens[k][0] == kind]
+        if found and max(found)[0]:
+            _, low, high = max(found)
+            never = HIDDEN
+            break
     kept, at = [], 0
     articles = 0
     while at < len(tokens):
         name, closing, attributes = tokens[at]
         if name in _ARTICLE:
             articles += -1 if closing else 1
-        if name and not closing and name not in VOID and name not in ("html", "body", *_ARTICLE):
+        if at in ends and name not in VOID and name not in ("html", "body", *_ARTICLE):
             marked = any(MARKS.search(next(filter(None, x), "")) for x in _MARKED.findall(attributes))
             if marked or name in SKIPPED or (name == "header" and articles <= 0):
-                depth = 0
-                for end in range(at, len(tokens)):
-                    if tokens[end][0] == name:
-                        depth += -1 if tokens[end][1] else 1
-                        if not depth:
-                            break
-                if not depth:
-                    at = end + 1
+                held = words[max(low, min(high, ends[at]))] - words[min(high, max(low, at))]
+                if name in never or 2 * held <= words[high] - words[low]:
+                    at = ends[at] + 1
                     kept.append(("", " ", ""))
                     continue
         kept.append(tokens[at])
