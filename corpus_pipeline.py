@@ -48,9 +48,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that share no run of ten words with a benchmark item."""
-    found = decontamination.contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), window=LEAKED)
-    leaked = found.where(F.col("n_hit") >= LEAKED).select("doc_id")
+    """Documents that share no run of ten words with a benchmark item.
+
+    Items of fewer words have no such run: they make no document unfit, however often it holds them.
+    """
+    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    long_enough = items.where(F.size(F.regexp_extract_all("text", F.lit(r"([0-9A-Za-z\x{80}-\x{10FFFF}]+)"))) >= LEAKED)
+    leaked = decontamination.contamination(docs, long_enough, window=LEAKED).where("n_hit > 0").select("doc_id")
     return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
 
 

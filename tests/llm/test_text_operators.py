@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_benchmark_leaks
 from tabprep.llm.decontamination import contamination
 from tabprep.llm.near_duplicates import near_duplicate_groups
 from tabprep.llm.passages import COVERS, without_earlier_passages
@@ -58,6 +59,14 @@ def test_benchmark_phrases(spark, block):
     assert {r["doc_id"]: (r["n_words"], r["n_hit"], r["items"]) for r in got} == expected
 
 
+def test_only_runs_of_ten_words_leak(spark, scratch):
+    short, long = "one two three four five", "a b c d e f g h i j"
+    greek, accents = "α β γ δ ε ζ η θ ι κ", "aéa béb céc déd eée"
+    documents(spark, [(1, short), (2, long), (3, greek), (4, accents)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = documents(spark, [(1, f"{short} and {short}"), (2, f"so {long.upper()} then"), (3, long[:-2]), (4, greek), (5, f"{accents} {accents}")])
+    assert {r["doc_id"] for r in drop_benchmark_leaks(spark, docs, scratch).collect()} == {1, 3, 5}
+
+
 def test_proximity_matches_allow_inserted_words(spark):
     docs = documents(spark, [(1, "one two three x four five"), (2, "five four three two one")])
     items = documents(spark, [(7, "one two three four five")], "item_id long, text string")
