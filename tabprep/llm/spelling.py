@@ -8,10 +8,13 @@ with the commoner pivots has a pivot of the other among its own pairs that are
 no commoner than these - its prefix.  Pivots are therefore joined with the
 prefixes of all words.
 
-Where a pair may lie is limited, too: if the edit comes after it, it has the
-same place from the start of the word and the letters before it are the same;
-if the edit comes before it, that holds from the end.  Both places, with a few of
-these letters, are the join keys.  Every pair of words that meets is then compared.
+Where a pair may lie is limited, too.  If the edit comes before the second pivot,
+that pivot and all that follows are the same in both words, with the same place
+from the end; otherwise the first pivot and all before it are, with the same place
+from the start.  The letter at the far end agrees as well, unless just that one was
+edited; such words meet by all their other letters.  These places and letters are the
+join keys, and pivots are chosen to be rare together with them.  Words that meet are
+compared, first by the sets of their letters.
 """
 
 from __future__ import annotations
@@ -33,6 +36,8 @@ FACTOR = 10
 COUNTED_PAIRS = 1 << 16
 #: Letters beside a pair that have to agree with it.
 BESIDE = 12
+#: How much rarer each such letter makes the pair; this steers the choice of pivots only.
+RARER = 1 / 8
 
 
 def lower_ascii(word: Column) -> Column:
@@ -47,40 +52,54 @@ def occurrences(docs: DataFrame, shortest: int = SHORTEST) -> DataFrame:
     return docs.select("doc_id", F.explode(found).alias("word")).withColumn("word", lower_ascii(F.col("word")))
 
 
-def pivots(word: str, counts: dict[str, int]) -> tuple[tuple[int, int], list[int]]:
+def pivots(word: str, counts: dict[str, int]) -> tuple[int, int, list[int]]:
     """The places of the word's two pivots, and of all pairs that are no commoner than these.
 
-    Goes through the word once, with the rarest pair so far that ends before the present one.
+    Goes through the word once, with the best first pivot so far that ends before the present pair.
     """
-    rank = [(counts.get(word[i : i + 2], 0), word[i : i + 2]) for i in range(len(word) - 1)]
-    single, chosen, cost = 0, (0, 2), None
-    for i in range(2, len(rank)):
-        if rank[i - 2] < rank[single]:
-            single = i - 2
-        total = rank[single][0] + rank[i][0]
-        if cost is None or total < cost:
-            chosen, cost = (single, i), total
-    limit = max(rank[chosen[0]], rank[chosen[1]])
-    return chosen, [i for i, r in enumerate(rank) if r <= limit]
+    held = [counts.get(word[i : i + 2], 0) for i in range(len(word) - 1)]
+    single = best = (float("inf"), 0, 0)
+    for i in range(2, len(held)):
+        before, after = min(i - 2, BESIDE), min(len(held) - 1 - i, BESIDE)
+        single = min(single, (held[i - 2] * RARER**before, i - 2, 0))
+        best = min(best, (single[0] + held[i] * RARER**after, single[1], i))
+    _, first, second = best
+    rank = [(n, word[i : i + 2]) for i, n in enumerate(held)]
+    limit = max(rank[first], rank[second])
+    return first, second, [i for i, r in enumerate(rank) if r <= limit]
+
+
+def letter_set(word: str) -> int:
+    """Bits for the first and second occurrence of each letter; an edit changes two of them at most."""
+    once = twice = 0
+    for c in word:
+        bit = 1 << ord(c) % 31
+        twice |= once & bit
+        once |= bit
+    return once | twice << 31
 
 
 def placed_pairs(words: DataFrame, counts: dict[str, int]) -> DataFrame:
-    """(word, place, letters, pivot): the prefix of every word, each pair by its place from both ends."""
+    """(word, letters, key, pivot): the prefix of every word, each pair by its place from both ends.
+
+    Keys of whole words, and of those without their first or last letter, stand for edits of these letters.
+    """
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for word in batch["word"].to_pylist():
-                chosen, prefix = pivots(word, counts)
+                first, second, prefix = pivots(word, counts)
+                letters = letter_set(word)
                 for i in prefix:
-                    pivot = i in chosen
-                    rows.append((word, i, word[max(0, i - BESIDE) : i + 2], pivot))
-                    rows.append((word, i - len(word), word[i : i + 2 + BESIDE], pivot))
-            columns = list(zip(*rows)) or [()] * 4
-            kinds = (pa.string(), pa.int32(), pa.string(), pa.bool_())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["word", "place", "letters", "pivot"])
+                    rows.append((word, letters, f"{i}<{word[max(0, i - BESIDE) : i + 2]}{word[-1]}", i == first))
+                    rows.append((word, letters, f"{len(word) - i}>{word[i : i + 2 + BESIDE]}{word[0]}", i == second))
+                rows += [(word, letters, key, True) for key in (f"<{word}", f"<{word[:-1]}", f">{word}", f">{word[1:]}")]
+            kinds = {"word": pa.string(), "letters": pa.int64(), "key": pa.string(), "pivot": pa.bool_()}
+            columns = list(zip(*rows)) or [()] * len(kinds)
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values())], names=list(kinds))
 
-    return words.select("word").mapInArrow(emit, "word string, place int, letters string, pivot boolean")
+    return words.select("word").mapInArrow(emit, "word string, letters long, key string, pivot boolean")
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -95,10 +114,9 @@ def near_words(words: DataFrame) -> DataFrame:
     path = f"{work_dir(words.sparkSession, 'spelling')}/pairs"
     placed_pairs(words, {r["pair"]: r["count"] for r in common}).write.parquet(path)
     placed = words.sparkSession.read.parquet(path)
-    pivot = placed.where("pivot").select("place", "letters", F.col("word").alias("other"))
-    met = placed.join(pivot, ["place", "letters"]).where(
-        (F.abs(F.length("word") - F.length("other")) <= 1) & (F.levenshtein("word", "other", 1) == 1)
-    )
+    pivot = placed.where("pivot").select("key", F.col("word").alias("other"), F.col("letters").alias("other_letters"))
+    alike = F.bit_count(F.col("letters").bitwiseXOR(F.col("other_letters"))) <= 2
+    met = placed.join(pivot, "key").where(alike & (F.levenshtein("word", "other", 1) == 1))
     one_way = met.select("word", F.col("other").alias("near"))
     return one_way.union(one_way.select("near", "word")).distinct()
 

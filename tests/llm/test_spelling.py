@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tabprep.llm.spelling import lower_ascii, near_words, occurrences, pivots, spelling_variants
+from tabprep.llm.spelling import letter_set, lower_ascii, near_words, occurrences, pivots, spelling_variants
 from tests.llm.rows import documents
 
 
@@ -57,9 +57,15 @@ def test_pairs_without_counts_and_very_long_words(spark):
     assert got == {(words[i], words[j]) for i, j in [(0, 1), (1, 0), (3, 4), (4, 3), (5, 6), (6, 5)]}
 
 
-def test_pivots_are_the_rarest_pairs_that_lie_apart():
+def test_pivots_lie_apart_and_are_rare_with_the_letters_beside_them():
     counts = {"ab": 5, "bc": 1, "cd": 2, "de": 9, "ef": 4, "fg": 8}
-    assert pivots("abcdefg", counts) == ((1, 4), [1, 2, 4])
+    assert pivots("abcdefg", counts) == (1, 3, [0, 1, 2, 3, 4, 5])
+    assert pivots("abcdefg", counts | {"de": 900}) == (2, 4, [1, 2, 4])
+
+
+def test_one_edit_changes_two_letter_bits_at_most():
+    for word in ["aabbcab", "ÀÉéàabc", "wxyzwxy"]:
+        assert all((letter_set(word) ^ letter_set(other)).bit_count() <= 2 for other in edits(word, "abzÀé"))
 
 
 def test_words_of_whole_texts(spark):
