@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprep.operators import features
+from tabprep.sources.versions import VersionedTable
 
 
 def is_missing_path(error: AnalysisException) -> bool:
@@ -27,15 +28,23 @@ def read_parquet_or_none(spark: SparkSession, path: str, schema: str | None = No
         raise
 
 
-def write_feature_table(rows: DataFrame, path: str, arities: Sequence[int], names: Sequence[str] | None = None) -> None:
-    """Overwrite ``path`` with the rows; the categorical array keeps its nominal slot metadata."""
+def write_feature_table(rows: DataFrame, path: str, arities: Sequence[int], names: Sequence[str] | None = None) -> int:
+    """Replace the feature table at ``path``; the categorical array keeps its nominal slot metadata.
+
+    The rows become a new version, see :class:`tabprep.sources.versions.VersionedTable`: the table
+    is whole at any time, ``rows`` may come from it, and earlier versions stay.  Returns the version.
+    """
     meta = features.array_metadata(arities, names)
     out = rows.withColumn("categorical", F.col("categorical").alias("categorical", metadata=meta))
-    out.write.mode("overwrite").parquet(path)
+    return VersionedTable(rows.sparkSession, path).write(out)
 
 
-def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_feature_table(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
+    """The feature table at ``path``, or an earlier version of it; fails if nothing was ever written there."""
+    table = VersionedTable(spark, path).read(version)
+    if table is None:
+        raise FileNotFoundError(f"no feature table at {path}")
+    return table
 
 
 def save_and_reload_label_counts(counts: DataFrame, path: str) -> DataFrame:

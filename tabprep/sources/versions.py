@@ -59,6 +59,11 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(f"{self.path}/v{known[-1] if version is None else version}")
 
+    def read_all(self) -> DataFrame | None:
+        """The rows of all versions together, for tables to which each version only adds."""
+        known = self.versions()
+        return self.spark.read.parquet(*[f"{self.path}/v{n}" for n in known]) if known else None
+
     def write(self, df: DataFrame) -> int:
         """Add ``df`` as the next version and return its number.
 
