@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabprep.operators.ordered import running_sums, running_total
+from tabprep.session import materialize
 from tabprep.sources.lookup import lookup_join
 
 # Lower AUC bounds of each grade, best first, and the grade below them all.
@@ -57,6 +58,42 @@ def auc_of_counts(by_score: DataFrame, group_cols: Sequence[str], score: str = "
     )
 
 
+def auc_intervals(df: DataFrame, group_cols: Sequence[str], score: str = "score", label: str = "label", width: float = 1.96) -> DataFrame:
+    """(group..., auc, standard_error, lower, upper): the area under the ROC curve and how far chance moves it.
+
+    A row's placement is the share of rows of the other label that it is ranked rightly
+    against, equal scores counting half.  The area is the mean placement of either label; its
+    error follows from how much the placements of both vary.  NULL where a label has no row
+    (``auc``) or fewer than two (the others).  Placements come from running totals over distinct scores.
+    """
+    groups = list(group_cols)
+    usable = df.filter(F.col(score).isNotNull() & ~F.isnan(score) & F.col(label).isin(0.0, 1.0))
+    by_score = materialize(
+        usable.groupBy(*groups, score).agg(F.sum(label).cast("long").alias("p"), F.sum(1 - F.col(label)).cast("long").alias("q"))
+    )
+    totals = by_score.groupBy(*groups).agg(F.sum("p").alias("m"), F.sum("q").alias("n"))
+    ranked = lookup_join(running_sums(by_score, groups, [F.col(score)], {"p": "cp", "q": "cq"}), totals, groups, "inner")
+    # Measured from one half, so that the sums of squares below stay accurate.
+    below = (F.col("cq") - F.col("q") / 2) / F.nullif("n", F.lit(0)) - 0.5
+    above = (F.col("m") - F.col("cp") + F.col("p") / 2) / F.nullif("m", F.lit(0)) - 0.5
+    sums = ranked.groupBy(*groups, "m", "n").agg(
+        (F.sum(F.col("p") * below) / F.nullif("m", F.lit(0))).alias("mean"),
+        F.sum(F.col("p") * below * below).alias("below"),
+        F.sum(F.col("q") * above * above).alias("above"),
+    )
+
+    def spread(squares: str, rows: str) -> Column:
+        variance = (F.col(squares) - F.col(rows) * F.col("mean") * F.col("mean")) / (F.col(rows) - 1)
+        return F.greatest(variance, F.lit(0.0)) / F.col(rows)
+
+    error = F.when((F.col("m") > 1) & (F.col("n") > 1), F.sqrt(spread("below", "m") + spread("above", "n")))
+    found = sums.select(*groups, F.when((F.col("m") > 0) & (F.col("n") > 0), F.col("mean") + 0.5).alias("auc"), error.alias("standard_error"))
+    reach = F.col("standard_error") * width
+    lower = F.when(reach.isNotNull(), F.greatest(F.col("auc") - reach, F.lit(0.0)))
+    upper = F.when(reach.isNotNull(), F.least(F.col("auc") + reach, F.lit(1.0)))
+    return found.withColumns({"lower": lower, "upper": upper})
+
+
 def response_gains(
     df: DataFrame, group_cols: Sequence[str], score: str = "score", label: str = "label", depths: Sequence[int] = tuple(range(10, 101, 10))
 ) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprep.operators import encode, features, models, sampling
-from tabprep.session import work_dir
+from tabprep.session import materialize, work_dir
 from tabprep.sources import stores
 from tabprep.sources.tables import read_table
+from tabprep.sources.versions import VersionedTable
 
 FEATURES = "feature_rows"
 LISTS = "category_lists"
@@ -30,18 +31,24 @@ def vectors(spark: SparkSession, folder: str) -> DataFrame:
     return features.assemble(rows, "numeric", "categorical", [a for _, a in slots], names=[v for v, _ in slots])
 
 
+def widths(rows: DataFrame) -> tuple[int, int]:
+    """The numbers of numeric and categorical slots, as the first row has them; 0 in an empty table."""
+    first = rows.select(F.size("numeric"), F.size("categorical")).first()
+    return tuple(first) if first else (0, 0)
+
+
 def concat_features(spark: SparkSession, folder: str) -> DataFrame:
     """(row_id, label, features): numeric then categorical slots; a row of another width fails the job."""
     rows = read_table(spark, folder, FEATURES)
-    first = rows.select(F.size("numeric").alias("a"), F.size("categorical").alias("b")).first()
-    ok = (F.size("numeric") == first["a"]) & (F.size("categorical") == first["b"])
+    a, b = widths(rows)
+    ok = (F.size("numeric") == a) & (F.size("categorical") == b)
     joined = F.when(ok, F.concat("numeric", "categorical")).otherwise(F.raise_error(F.lit("feature arrays of unexpected width")))
     return rows.select("row_id", "label", joined.alias("features"))
 
 
 def categorical_slots(spark: SparkSession, folder: str) -> DataFrame:
     """(slot, variable, arity): slot = numeric width + list position; arity counts the unseen value."""
-    width = read_table(spark, folder, FEATURES, spread=False).select(F.size("numeric").alias("w")).first()["w"]
+    width, _ = widths(read_table(spark, folder, FEATURES, spread=False))
     lists = read_table(spark, folder, LISTS, spread=False)
     return lists.select(
         (F.lit(int(width)) + F.col("position")).cast("int").alias("slot"),
@@ -97,3 +104,20 @@ def unseen_category_rate(spark: SparkSession, folder: str) -> DataFrame:
     rows = read_table(spark, folder, SCORE)
     lists = read_table(spark, folder, LISTS, spread=False)
     return encode.unseen_rates(rows, lists)
+
+
+def extend_category_dictionary(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """(position, variable, value, idx, added): the saved dictionary with the new applicants' unseen values.
+
+    The saved lists are the first version of the dictionary under ``out``.  New values make a
+    further version in which no index has moved, so rows indexed before stay valid; without
+    any, the newest version stays.
+    """
+    dictionary = VersionedTable(spark, out or work_dir(spark, "category-dictionary"))
+    if dictionary.read() is None:
+        dictionary.write(encode.dictionary_entries(read_table(spark, folder, LISTS, spread=False)))
+    entries = dictionary.read()
+    new = materialize(encode.new_entries(entries, read_table(spark, folder, SCORE)))
+    if not new.isEmpty():
+        dictionary.write(entries.unionByName(new))
+    return dictionary.read()

@@ -172,6 +172,11 @@ def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.roc_auc(read_table(spark, folder, "model_scores"), ["model", "segment"])
 
 
+def auc_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """(model, segment, auc, standard_error, lower, upper): held-out AUC with its 95% interval."""
+    return evaluation.auc_intervals(read_table(spark, folder, "model_scores"), ["model", "segment"])
+
+
 def auc_grade(spark: SparkSession, folder: str) -> DataFrame:
     """(model, segment, auc, grade) of the stored held-out scores."""
     auc = evaluation.roc_auc(read_table(spark, folder, "model_scores"), ["model", "segment"])

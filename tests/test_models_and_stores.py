@@ -196,3 +196,11 @@ def test_sample_depends_on_the_key_alone(spark, small_dir):
     n = df.count()
     assert abs(len(ids) - 0.2 * n) <= 5 * math.sqrt(0.16 * n)
     assert set(ids) != {r["ID"] for r in sampling.sample_rows(df, 0.2, 43, key="ID").collect()}
+
+
+def test_interval_of_few_rows_and_constant_scores(spark):
+    # Made-up scores: a constant model, one that lacks a label, one with a single responder.
+    rows = [("same", 0.5, float(i % 2)) for i in range(8)] + [("none", 0.1, 0.0)] + [("one", 0.9, 1.0), ("one", 0.1, 0.0), ("one", 0.9, 0.0)]
+    df = spark.createDataFrame(rows + [("one", float("nan"), 1.0), ("one", None, 1.0), ("one", 0.2, 3.0)], "model string, score double, label double")
+    got = {r["model"]: tuple(r)[1:] for r in evaluation.auc_intervals(df, ["model"]).collect()}
+    assert got == {"same": (0.5, 0.0, 0.5, 0.5), "none": (None,) * 4, "one": (0.75, None, None, None)}

@@ -6,7 +6,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from tabprep.operators import profile
+from tabprep.operators import encode, profile
 from tabprep.sources import stores
 from tabprep.sources.file_counts import FileCounts
 from tabprep.sources.versions import VersionedTable
@@ -77,3 +77,30 @@ def test_only_new_and_changed_files_are_counted(spark, scratch):
     os.remove(f"{inbox}/b.parquet")
     check(["a.parquet"])
     assert len(FileCounts(spark, f"{scratch}/store", inbox).deltas.versions()) == 3
+
+
+def test_dictionary_grows_without_moving_an_index(spark):
+    lists = spark.createDataFrame(
+        [(0, "VAR_1", ["a", "b"]), (1, "VAR_1", ["a", "infrequent-value"]), (2, "VAR_9", ["x"])],
+        "position int, variable string, labels array<string>",
+    )
+    first = encode.dictionary_entries(lists)
+
+    def arrivals(values):
+        return spark.createDataFrame([(str(i), v) for i, v in enumerate(values)], "ID string, VAR_1 string")
+
+    def indexed(rows, entries):
+        return {(r["ID"], r["position"]): r["idx"] for r in encode.apply_dictionary(rows, entries).collect()}
+
+    rows = arrivals(["a", "b", "c", "c", None, "d"])
+    second = first.union(encode.new_entries(first, rows))
+    added = {(r["position"], r["value"]): r["idx"] for r in second.where("added").collect()}
+    assert added == {(0, "c"): 3, (0, ""): 4, (0, "d"): 5}
+    third = second.union(encode.new_entries(second, arrivals(["e", "c"])))
+    assert {(r["value"], r["idx"]) for r in third.where("idx > 5").collect()} == {("e", 6)}
+    assert encode.new_entries(third, rows).isEmpty()
+    old, new = indexed(rows, first), indexed(rows, third)
+    assert old == {(r["ID"], r["position"]): r["idx"] for r in encode.apply_category_lists(rows, lists).collect()}
+    # Index 2 stood for unseen values and still does; every other index is where it was.
+    assert {k: v for k, v in old.items() if v != 2 or k[1] != 0}.items() <= new.items()
+    assert indexed(arrivals(["never seen"]), third)["0", 0] == 2
