@@ -35,6 +35,11 @@ def quote_name(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_string(text: str) -> str:
+    """The text as an SQL literal.  One SQL text is built much faster than a column object for each of many values."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def folded(c: str | Column) -> Column:
     """The value with NULL folded into the empty string."""
     return F.coalesce(col_of(c), F.lit(""))

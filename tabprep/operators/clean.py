@@ -24,7 +24,16 @@ from pyspark.sql import functions as F
 
 from tabprep.functions.dates import calendar_date, date_parts, iso_week, iso_weekday
 from tabprep.functions.random import hash_normal
-from tabprep.functions.text import INFREQUENT_VALUE, NUMBER_PATTERN, col_of, folded, is_missing, parse_number, quote_name
+from tabprep.functions.text import (
+    INFREQUENT_VALUE,
+    NUMBER_PATTERN,
+    col_of,
+    folded,
+    is_missing,
+    parse_number,
+    quote_name,
+    sql_string,
+)
 from tabprep.operators import inference, profile
 from tabprep.operators.columns import variable_columns
 from tabprep.operators.ordered import top_rows
@@ -93,7 +102,11 @@ def cap_categories(c: str | Column, kept: Sequence[str] | None) -> Column:
     v = folded(c)
     if kept is None:
         return v
-    return F.when(v.isin(*kept), v).otherwise(F.lit(INFREQUENT_VALUE))
+    if isinstance(c, str) and kept:
+        known = F.expr(f"coalesce({quote_name(c)}, '') IN ({', '.join(map(sql_string, kept))})")
+    else:
+        known = v.isin(*kept)
+    return F.when(known, v).otherwise(F.lit(INFREQUENT_VALUE))
 
 
 def date_columns(c: str | Column, name: str) -> list[Column]:

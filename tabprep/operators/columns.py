@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tabprep.functions.text import quote_name
+from tabprep.functions.text import quote_name, sql_string
 
 
 def variable_columns(df: DataFrame, prefix: str = "VAR") -> list[str]:
@@ -47,10 +47,6 @@ def select_by_role(df: DataFrame, role: str, prefix: str = "VAR") -> DataFrame:
     return df.select([F.col(quote_name(c)) for c in cols])
 
 
-def _sql_string(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def melt(
     df: DataFrame,
     columns: Sequence[str],
@@ -77,7 +73,7 @@ def melt(
             v = f"CAST({v} AS STRING)"
         if fold_null:
             v = f"coalesce({v}, '')"
-        parts.append(f"{_sql_string(c)}, {v}")
+        parts.append(f"{sql_string(c)}, {v}")
     gen = F.expr(f"stack({len(columns)}, {', '.join(parts)}) AS ({quote_name(name)}, {quote_name(value)})")
     return df.select(*keep, gen)
 
@@ -104,6 +100,6 @@ def melt_records(
         vals = [
             f"CAST(NULL AS {t})" if s is None else f"CAST({quote_name(s)} AS {t})" for s, t in zip(sources, types)
         ]
-        parts.append(", ".join([_sql_string(lab), *vals]))
+        parts.append(", ".join([sql_string(lab), *vals]))
     out = ", ".join(quote_name(n) for n in [label, *names])
     return df.select(*keep, F.expr(f"stack({len(records)}, {', '.join(parts)}) AS ({out})"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprep.operators import inference, profile
+from tabprep.operators import inference, profile, tiles
 from tabprep.session import materialize
 from tabprep.sources.tables import read_table
 
@@ -73,6 +73,11 @@ def column_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return profile.column_percentiles(profile.numeric_histogram(train_counts(spark, folder)))
 
 
+def percentiles_by_sketch(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of :func:`column_percentiles`, for tables whose numbers are too many to count and order all."""
+    return tiles.exact_tiles(read_table(spark, folder, TRAIN), profile.DEFAULT_TILES)
+
+
 def sentinel_detect(spark: SparkSession, folder: str) -> DataFrame:
     return profile.sentinel_detect(profile.numeric_histogram(train_counts(spark, folder)))
 

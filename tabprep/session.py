@@ -11,7 +11,11 @@ from pyspark.sql import SparkSession
 def local_session(
     cores: int | str = "*", shuffle_partitions: int = 8, app: str = "tabprep", driver_memory: str = "8g"
 ) -> SparkSession:
-    """Build (or reuse) a local session with the settings the library expects."""
+    """Build (or reuse) a local session with the settings the library expects.
+
+    Recording where in the code each column was made is off: cleaning and indexing a wide
+    table makes tens of thousands of them.
+    """
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -20,6 +24,7 @@ def local_session(
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
