@@ -18,9 +18,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprep.operators import evaluation, features, models, sampling
+from tabprep.operators import calibration, evaluation, features, models, sampling
 from tabprep.plans.features import FEATURES, LISTS, SEED, slot_arities
-from tabprep.session import work_dir
+from tabprep.session import materialize, work_dir
 from tabprep.sources.tables import read_table
 
 HELD_OUT = ("test", "validation")
@@ -172,6 +172,18 @@ def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.roc_auc(read_table(spark, folder, "model_scores"), ["model", "segment"])
 
 
+def calibrate_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """(model, row_id, score, probability) of the test rows, by what the validation rows of each model show."""
+    rows = read_table(spark, folder, "model_scores").where(calibration.usable(F.col("score"), F.col("label")))
+    rows = materialize(rows)
+    fitted, test = rows.where("segment = 'validation'"), rows.where("segment = 'test'").select("model", "row_id", "score")
+    out = test.withColumn("probability", F.lit(None).cast("double")).limit(0)
+    for r in fitted.select("model").distinct().orderBy("model").collect():
+        mine = F.col("model") == r["model"]
+        out = out.union(calibration.calibrated(fitted.where(mine), test.where(mine)))
+    return out
+
+
 def auc_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """(model, segment, auc, standard_error, lower, upper): held-out AUC with its 95% interval."""
     return evaluation.auc_intervals(read_table(spark, folder, "model_scores"), ["model", "segment"])
