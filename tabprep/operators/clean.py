@@ -188,11 +188,10 @@ def kept_categories(vc: DataFrame, cap: int = CATEGORY_CAP) -> DataFrame:
     return ranked.select("variable", "value")
 
 
-def rare_values(vc: DataFrame, minimum: int = RARE_MINIMUM) -> DataFrame:
-    """(variable, value) to merge: values under ``minimum`` rows, in variables with at least two of them."""
-    rare = vc.filter(F.col("n") < minimum)
-    several = rare.groupBy("variable").agg(F.count(F.lit(1)).alias("k")).filter(F.col("k") >= 2)
-    return rare.join(several.select("variable"), "variable", "left_semi").select("variable", "value")
+def merged_variables(vc: DataFrame, minimum: int = RARE_MINIMUM) -> list[str]:
+    """Variables of which at least two values have under ``minimum`` rows; these values are merged."""
+    rare = F.sum((F.col("n") < minimum).cast("int")).alias("rare")
+    return sorted(r["variable"] for r in vc.groupBy("variable").agg(rare).where("rare >= 2").collect())
 
 
 # ------------------------------------------------------------ fitted cleaning

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tabprep.operators import clean, inference, profile
 from tabprep.operators.columns import melt, melt_records, variable_columns
-from tabprep.session import work_dir
+from tabprep.session import materialize, work_dir
 from tabprep.sources.tables import read_table
 from tabprep.sources.lookup import lookup_join
 
@@ -161,22 +161,25 @@ def cap_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_rare_categories(spark: SparkSession, folder: str, minimum: int = clean.RARE_MINIMUM) -> DataFrame:
-    """STR_ value of every string variable, merging values under ``minimum`` rows when two or more are that rare.
+    """STR_ value of every string variable, merging values under ``minimum`` rows when two or more are that rare."""
+    df = read_table(spark, folder, TRAIN)
+    vc = materialize(profile.value_counts(df))
+    return merged_rare_values(df, _of_type(df, typed_variables(df, vc), ("string",)), vc, minimum)
+
 
-    Rare values can be as many as the rows, so they are never collected: the
-    long rows are joined with the table of values to merge.
+def merged_rare_values(df: DataFrame, strings: list[str], vc: DataFrame, minimum: int = clean.RARE_MINIMUM) -> DataFrame:
+    """(ID, column, value) of the ``strings`` of ``df``, whose value counts are ``vc``, with rare values merged.
+
+    Rows are looked up in the table of values that stay: a variable has few of them even where
+    nearly every row has a value of its own, so the table is small and the rows stay where they are.
     """
-    df = read_table(spark, folder, TRAIN)
-    vc = profile.value_counts(df)
-    types = typed_variables(df, vc)
-    strings = _of_type(df, types, ("string",))
-    rare = clean.rare_values(vc.filter(F.col("variable").isin(*strings)), minimum).withColumn("rare", F.lit(True))
-    long = melt(df, strings, keep=["ID"], fold_null=True)
-    joined = lookup_join(long, rare, ["variable", "value"])
+    merged = F.col("variable").isin(*clean.merged_variables(vc.where(F.col("variable").isin(*strings)), minimum))
+    stays = vc.where(merged & (F.col("n") >= minimum)).select("variable", "value", F.lit(True).alias("stays"))
+    joined = lookup_join(melt(df, strings, keep=["ID"], fold_null=True), stays, ["variable", "value"])
     return joined.select(
         "ID",
         F.concat(F.lit("STR_"), F.col("variable")).alias("column"),
-        F.when(F.col("rare"), F.lit(clean.INFREQUENT_VALUE)).otherwise(F.col("value")).alias("value"),
+        F.when(merged & F.col("stays").isNull(), F.lit(clean.INFREQUENT_VALUE)).otherwise(F.col("value")).alias("value"),
     )
 
 

@@ -1,5 +1,7 @@
 """Cleaning, encoding and vector rules on small made-up tables."""
 
+from collections import Counter
+
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 from tabprep.functions.dates import calendar_date, date_parts, iso_week, iso_weekday
 from tabprep.operators import clean, encode, features, profile
 from tabprep.operators.clean import AutoCleaner, AutoCleanModel
+from tabprep.plans.cleaning import merged_rare_values
 
 
 def one_column(spark, values, name="VAR_x"):
@@ -64,11 +67,19 @@ def test_cap_merges_beyond_32(spark):
     assert unseen[0]["STR_VAR_x"] == clean.INFREQUENT_VALUE and unseen[1]["STR_VAR_x"] == 'v"32'
 
 
-def test_merge_rare_needs_two(spark):
-    vc = profile.value_counts(one_column(spark, ["often"] * 31 + ["nine"] * 9 + ["ten"] * 10))
-    assert clean.rare_values(vc).count() == 0
-    vc = profile.value_counts(one_column(spark, ["often"] * 31 + ["nine"] * 9 + ["five"] * 5 + ["once"]))
-    assert {r["value"] for r in clean.rare_values(vc).collect()} == {"nine", "five", "once"}
+@pytest.mark.parametrize(
+    ("counts", "merged"),
+    [({"often": 31, "nine": 9, "ten": 10}, set()), ({"often": 31, "nine": 9, "five": 5, "once": 1, None: 2}, {"nine", "five", "once", None})],
+)
+def test_merge_rare_needs_two(spark, counts, merged):
+    df = one_column(spark, [v for v, n in counts.items() for _ in range(n)])
+    name = next(c for c in df.columns if c.startswith("VAR"))
+    assert clean.merged_variables(profile.value_counts(df)) == ([name] if merged else [])
+    got = Counter(r["value"] for r in merged_rare_values(df, [name], profile.value_counts(df)).collect())
+    expected = Counter()
+    for v, n in counts.items():
+        expected[clean.INFREQUENT_VALUE if v in merged else v or ""] += n
+    assert got == expected
 
 
 def test_drop_constant(spark):
