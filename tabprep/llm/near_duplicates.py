@@ -8,8 +8,10 @@ has to be: documents that share one value form a region, and a region of more
 than ``REGION`` documents is divided by further values.  Small parts of it stay
 together with their neighbours and with its most central documents, so nobody
 is left alone.  Within a region the documents whose signatures agree well
-enough are candidates.  Their full
-shingle sets then meet, and only exact similarities make links.
+enough are candidates.  Their full shingle sets then meet, and only exact
+similarities make links.  Where even several values in common leave a region
+too large, its documents share a template; :mod:`tabprep.llm.crowds` finds the
+links among them that signatures miss.
 
 Documents with equal sets are one node of the forest, so thousands of copies
 cost as much as one; a region reports a spanning forest of its links, not all pairs.
@@ -25,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprep.llm import buffers as b
+from tabprep.llm import crowds
 from tabprep.llm.components import connected_components
 from tabprep.llm.decontamination import LOWER
 from tabprep.llm.passages import INSIDE
@@ -35,8 +38,10 @@ DEPTH = 8
 REGION = 1024
 #: How far below the threshold the share of equal signature values may be: over four deviations.
 SLACK = 0.2
+#: Values in common after which a region that is still too large counts as a crowd.
+SETTLED = 3
 SHELVES = 2
-#: Documents with an equal set from which that set is broadcast.
+#: Documents with an equal set from which they are looked up apart from the others.
 FREQUENT = 1000
 
 _FACTORS = np.random.default_rng(6).integers(0, 1 << 63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -100,12 +105,15 @@ def _signed(docs: DataFrame, width: int) -> DataFrame:
 def _with_first(rows: DataFrame, sets: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     """``doc_id``, ``size`` and ``same``, the smallest document with an equal set.
 
-    Sets of ``frequent`` documents or more are few, so they are broadcast and
-    their documents stay where they are; only the others are shuffled.
+    Sets of ``frequent`` documents or more are few.  They are written to a table
+    of their own, so that Spark knows its size: while it is small enough to be
+    broadcast, their documents stay where they are and only the others are shuffled.
     """
     key = ["content", "size"]
     rows = rows.select("doc_id", *key)
-    many = F.broadcast(sets.where(F.col("copies") >= frequent).select(*key, "same"))
+    path = work_dir(rows.sparkSession, "frequent")
+    sets.where(F.col("copies") >= frequent).select(*key, "same").coalesce(1).write.parquet(path)
+    many = rows.sparkSession.read.parquet(path)
     few = sets.where(F.col("copies") < frequent).select(*key, "same")
     return rows.join(many, key).union(rows.join(many, key, "left_anti").join(few, key)).select("doc_id", "size", "same")
 
@@ -224,6 +232,11 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, width: int = 5, re
             doc_id = np.concatenate(ids)
             yield b.parcels(b.shelf(doc_id, shelves), doc_id=doc_id, region=np.concatenate(names))
 
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc_id, name = (batch.column(k).to_numpy() for k in ("doc_id", "region"))
+            yield b.parcels(b.shelf(doc_id, shelves), doc_id=doc_id, region=name.view("u8"))
+
     def ship(texts: pa.Table, placed: pa.Table) -> pa.Table:
         """Full shingle sets of the candidates, dealt by region."""
         made = []
@@ -268,10 +281,32 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, width: int = 5, re
         .sortWithinPartitions("tree", "order", "doc_id")
     )
     placed = forest.mapInArrow(place, b.parcel_schema(*_PLACED))
-    texts = b.shelved(docs.select("doc_id", "text"), shelves)
-    shipped = texts.groupBy("bucket").cogroup(placed.groupBy("bucket")).applyInArrow(ship, b.parcel_schema(*_SHIPPED))
-    links = shipped.repartitionById(parts, F.col("bucket")).mapInArrow(compare, "a long, b long")
-    groups = connected_components(links)
+
+    def exact_links(docs: DataFrame, placed: DataFrame) -> DataFrame:
+        texts = b.shelved(docs.select("doc_id", "text"), shelves)
+        shipped = texts.groupBy("bucket").cogroup(placed.groupBy("bucket")).applyInArrow(ship, b.parcel_schema(*_SHIPPED))
+        return shipped.repartitionById(parts, F.col("bucket")).mapInArrow(compare, "a long, b long")
+
+    groups = connected_components(exact_links(docs, placed))
+
+    crowds.crowd_members(signed, TREES, DEPTH, SETTLED, region).write.parquet(f"{path}/crowd")
+    crowd = spark.read.parquet(f"{path}/crowd")
+    if not crowd.isEmpty():
+        grouped = crowd.join(signed.select("doc_id", "size"), "doc_id").join(groups, F.col("doc_id") == F.col("node"), "left")
+        members = grouped.select("doc_id", "size", F.coalesce("component", "doc_id").alias("component"))
+        texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+        texts.join(members, "doc_id").write.parquet(f"{path}/texts")
+        texts = spark.read.parquet(f"{path}/texts")
+
+        def sets_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            return shingle_sets(data, offsets, width)
+
+        keys = crowds.rarest_shingles(texts, sets_of, percent, crowds.common_shingles(texts, sets_of))
+        keys.write.parquet(f"{path}/keys")
+        met = crowds.meetings(spark.read.parquet(f"{path}/keys"), region)
+        more = exact_links(texts, met.mapInArrow(deal, b.parcel_schema(*_PLACED)))
+        groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+
     named = sets.join(groups, sets["same"] == groups["node"], "left").withColumn("same", F.coalesce("component", "same"))
     return _with_first(rows, named).select("doc_id", F.col("size").alias("n_shingles"), F.col("same").alias("component_id"))
 
