@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 #: Bytes of text that are handled at once; a longer document is handled alone.
 CHUNK = 2 << 20
@@ -166,6 +167,11 @@ def parcel_schema(*names: str) -> str:
     return ", ".join(["bucket int", *(f"{name} binary" for name in names)])
 
 
+def with_rest(columns: str, rest: DataType) -> StructType:
+    """Schema of ``columns`` and ``rest``, whose fields may have any name."""
+    return StructType.fromDDL(columns).add("rest", rest)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """Partitions of a shuffle, as the session sets them."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -31,20 +31,24 @@ class Layout:
 
     ``turns`` lists roles and the paths of their texts; a role that starts
     with ``$`` is itself a path.  With ``each``, the paths are those of the
-    fields in every element of that array.
+    fields in every element of that array.  ``names`` translates roles that
+    the layout calls otherwise; all other roles stay as they are.
     """
 
     name: str
     example: str
     turns: tuple[tuple[str, str], ...]
     each: str | None = None
+    names: tuple[tuple[str, str], ...] = ()
 
 
+#: What layouts with ``from`` and ``value`` call the roles.
+SPEAKERS = (("human", "user"), ("gpt", "assistant"), ("bot", "assistant"), ("model", "assistant"))
 #: Made-up examples; only their field names count.
 LAYOUTS = (
     Layout("turn", '{"role": "", "text": ""}', (("$.role", "$.text"),)),
     Layout("messages", '{"messages": [{"role": "", "content": ""}]}', (("role", "content"),), "$.messages"),
-    Layout("conversations", '{"conversations": [{"from": "", "value": ""}]}', (("from", "value"),), "$.conversations"),
+    Layout("conversations", '{"conversations": [{"from": "", "value": ""}]}', (("from", "value"),), "$.conversations", SPEAKERS),
     Layout("prompt", '{"prompt": "", "completion": ""}', (("user", "$.prompt"), ("assistant", "$.completion"))),
     Layout("response", '{"prompt": "", "response": ""}', (("user", "$.prompt"), ("assistant", "$.response"))),
     Layout("instruction", '{"instruction": "", "output": ""}', (("user", "$.instruction"), ("assistant", "$.output"))),
@@ -59,8 +63,6 @@ LAYOUTS = (
         (("system", "$.system"), ("user", "$.prompt"), ("assistant", "$.response")),
     ),
 )
-#: Other names of the three roles.
-ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
 
 def fingerprint(record: Column) -> Column:
@@ -80,11 +82,16 @@ def _turns(record: Column, layout: Layout) -> Column:
             return F.try_variant_get(record, path, "string") if path.startswith("$") else F.lit(path)
 
         found = F.array(*(F.struct(pick(role).alias("role"), pick(text).alias("text")) for role, text in layout.turns))
-    names = F.create_map(*(F.lit(x) for pair in ROLES.items() for x in pair))
+
+    def named(role: Column) -> Column:
+        if not layout.names:
+            return role
+        return F.coalesce(F.try_element_at(F.create_map(*(F.lit(x) for pair in layout.names for x in pair)), role), role)
+
     return F.transform(
         found,
         lambda x: F.struct(
-            F.coalesce(F.try_element_at(names, x["role"]), x["role"], F.lit("")).alias("role"),
+            F.coalesce(named(x["role"]), F.lit("")).alias("role"),
             F.coalesce(x["text"], F.lit("")).alias("text"),
         ),
     )

@@ -9,8 +9,9 @@ score nor cost and are left out of the text, unless they hold most of the
 article: then they are wrappers around it and count as plain tags.
 
 Pages that mark their article with an ``<article>`` or ``<main>`` element are
-the labelled ones: what lies inside it is text, the rest isn't.  The costs learned
-there then also serve pages without such an element.
+the labelled ones: what lies inside it is text, the rest isn't, and nothing
+outside is ever taken for it.  The costs learned there then serve pages without
+such an element.
 """
 
 from __future__ import annotations
@@ -53,9 +54,10 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+# A ``<`` outside of quotes ends every attempt to read a tag, so text full of them takes no longer than other text.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|textarea|title)\b[^>]*>.*?(?:</\1\s*>|$)|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    r"<!--.*?(?:-->|$)|<(script|style|textarea|title)\b[^<>]*+>.*?(?:</\1\s*>|$)|<[!?][^<>]*+>"
+    r"|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>",
     re.DOTALL | re.IGNORECASE,
 )
 _MARKED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
@@ -75,11 +77,12 @@ def _tokens(page: str) -> Iterator[tuple[str, str, str]]:
         yield "", page[at:], ""
 
 
-def _content(page: str) -> list[tuple[str, str, str]]:
+def _content(page: str, inside: bool = False) -> list[tuple[str, str, str]]:
     """The tokens outside of boilerplate elements; one that is never closed is taken for a plain tag.
 
     So is one that holds most words of the longest ``<article>``, or else of the
-    longest ``<main>``, or else of the page.
+    longest ``<main>``, or else of the page.  With ``inside``, only what lies in
+    that element is returned.
     """
     tokens = list(_tokens(page))
     words, ends, opened = [0], {}, {}
@@ -96,9 +99,9 @@ def _content(page: str) -> list[tuple[str, str, str]]:
             _, low, high = max(found)
             never = HIDDEN
             break
-    kept, at = [], 0
+    kept, at = [], low if inside else 0
     articles = 0
-    while at < len(tokens):
+    while at < (high if inside else len(tokens)):
         name, closing, attributes = tokens[at]
         if name in _ARTICLE:
             articles += -1 if closing else 1
@@ -117,7 +120,7 @@ def _content(page: str) -> list[tuple[str, str, str]]:
 
 def main_text(page: str | None, costs: dict[str, float]) -> str:
     """The text of the best-scoring stretch: blocks in order, joined by single spaces."""
-    tokens = _content(page or "")
+    tokens = _content(page or "", inside=True)
     best = total = 0.0
     start, span = 0, (0, 0)
     for k, (name, text, _) in enumerate(tokens):

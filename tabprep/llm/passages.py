@@ -153,7 +153,7 @@ def without_earlier_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
         return pa.concat_tables(made)
 
     shelved = b.shelved(docs, shelves)
-    rest = shelved.schema["rest"].dataType.simpleString()
+    rest = shelved.schema["rest"].dataType
     keyed, place = b.parcel_schema(*_KEYED), b.parcel_schema(*_PLACE)
     texts = shelved.groupBy("bucket")
     short = shelved.select("doc_id", "text").mapInArrow(anchors, keyed)
@@ -161,7 +161,7 @@ def without_earlier_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     full = texts.cogroup(near.groupBy("bucket")).applyInArrow(extend, keyed)
     found = full.repartitionById(parts, F.col("bucket")).mapInArrow(earlier, place)
     found = found.union(near.mapInArrow(_only_whole(shelves), place))
-    schema = f"doc_id long, n_words long, n_removed long, kept string, rest {rest}"
+    schema = b.with_rest("doc_id long, n_words long, n_removed long, kept string", rest)
     return texts.cogroup(found.groupBy("bucket")).applyInArrow(cut, schema)
 
 

@@ -219,8 +219,8 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "ids", "decoded", "rest"])
 
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.struct("*").alias("rest"))
-    kinds = {k: rows.schema[k].dataType.simpleString() for k in ("doc_id", "rest")}
-    return rows.mapInArrow(encode, f"doc_id {kinds['doc_id']}, ids array<int>, decoded string, rest {kinds['rest']}")
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    return rows.mapInArrow(encode, b.with_rest(f"doc_id {kind}, ids array<int>, decoded string", rows.schema["rest"].dataType))
 
 
 def _decoded(tokenizer: Tokenizer, ids: np.ndarray, first: np.ndarray, model: PieceModel) -> pa.Array:

@@ -290,9 +290,9 @@ class SuffixFamily:
         met = dealt.repartitionById(parts, F.col("bucket")).mapInArrow(elsewhere, b.parcel_schema("hashes"))
         hits = whole.withColumn("kind", F.lit("whole")).union(unsure.withColumn("kind", F.lit("unsure")))
         hits = hits.unionByName(met.withColumn("kind", F.lit("elsewhere")), allowMissingColumns=True)
-        rest = b.shelved(docs, shelves).schema["rest"].dataType.simpleString()
+        rest = b.shelved(docs, shelves).schema["rest"].dataType
         return shelved.cogroup(hits.groupBy("bucket")).applyInArrow(
-            cut, f"doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, rest {rest}"
+            cut, b.with_rest("doc_id long, n_bytes long, n_removed long, n_spans long, kept binary", rest)
         )
 
 

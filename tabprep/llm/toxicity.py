@@ -182,8 +182,8 @@ def score_toxicity(docs: DataFrame, model: SentenceModel, located: float = 0.5)
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "score", "sentences", "rest"])
 
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.struct("*").alias("rest"))
-    kinds = {k: rows.schema[k].dataType.simpleString() for k in ("doc_id", "rest")}
-    return rows.mapInArrow(score, f"doc_id {kinds['doc_id']}, score double, sentences array<string>, rest {kinds['rest']}")
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    return rows.mapInArrow(score, b.with_rest(f"doc_id {kind}, score double, sentences array<string>", rows.schema["rest"].dataType))
 
 
 def held_out(doc_id: Column) -> Column:
