@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprep.operators import clean, inference, profile
-from tabprep.operators.columns import melt, melt_records, variable_columns
+from tabprep.operators.columns import in_groups, melt, melt_records, variable_columns
 from tabprep.session import materialize, work_dir
 from tabprep.sources.tables import read_table
 from tabprep.sources.lookup import lookup_join
@@ -206,7 +206,9 @@ def long_cleaned(cleaned: DataFrame, spec: clean.CleaningSpec, with_target: bool
             continue
         else:
             records.append((c, [None, c]))
-    return melt_records(cleaned, records, ["number", "text"], ["double", "string"], keep=["ID"])
+    return in_groups(
+        records, lambda group: melt_records(cleaned, group, ["number", "text"], ["double", "string"], keep=["ID"])
+    )
 
 
 def auto_clean(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
