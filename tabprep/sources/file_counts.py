@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprep.operators.columns import melt, variable_columns
+from tabprep.operators.columns import in_groups, melt, variable_columns
 from tabprep.sources.lookup import lookup_join
 from tabprep.sources.versions import VersionedTable
 
@@ -26,6 +26,15 @@ def stored_files(spark: SparkSession, path: str) -> DataFrame:
     return files.select("path", F.col("_metadata.file_path").alias("file"), "length", F.col("modificationTime").alias("modified"))
 
 
+def counts_by_file(rows: DataFrame) -> DataFrame:
+    """(file, variable, value, n) of the ``VAR`` columns; the null variable has a file's rows."""
+    variables = variable_columns(rows)
+    named = rows.select(F.col("_metadata.file_path").alias("file"), *[F.col(f"`{v}`") for v in variables])
+    values = in_groups(variables, lambda group: melt(named, group, keep=["file"], fold_null=True))
+    sizes = named.select("file", *[F.lit(None).cast("string").alias(c) for c in ("variable", "value")])
+    return values.union(sizes).groupBy("file", "variable", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
 class FileCounts:
     """Value counts of the ``VAR`` columns of all files at ``path``, stored under ``store``.
 
@@ -48,12 +57,7 @@ class FileCounts:
             new = new.join(counted.where("variable IS NULL"), STATE, "left_anti")
         paths = sorted(r["path"] for r in new.select("path").collect())
         if paths:
-            rows = self.spark.read.parquet(*paths)
-            variables = variable_columns(rows)
-            named = rows.select(F.col("_metadata.file_path").alias("file"), *[F.col(f"`{v}`") for v in variables])
-            values = melt(named, variables, keep=["file"], fold_null=True)
-            sizes = named.select("file", *[F.lit(None).cast("string").alias(c) for c in ("variable", "value")])
-            counts = values.union(sizes).groupBy("file", "variable", "value").agg(F.count(F.lit(1)).alias("n"))
+            counts = counts_by_file(self.spark.read.parquet(*paths))
             # A file without rows has no counts; this row keeps it from being read each time.
             empty = new.select("file", *[F.lit(None).cast("string").alias(c) for c in ("variable", "value")], F.lit(0).alias("n"))
             self.deltas.write(lookup_join(counts.union(empty), new.select(*STATE), ["file"], "inner").select(*STATE, "variable", "value", "n"))
