@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tabprep.operators import calibration, evaluation, features, models, sampling
 from tabprep.plans.features import FEATURES, LISTS, SEED, slot_arities
-from tabprep.session import materialize, work_dir
+from tabprep.session import materialize, per_core, work_dir
 from tabprep.sources.tables import read_table
 
 HELD_OUT = ("test", "validation")
@@ -214,7 +214,7 @@ def tune_gbt(
     root = work_dir(spark, "tune-gbt")
     data.write.parquet(f"{root}/rows")
     data = spark.read.parquet(f"{root}/rows")
-    train = data.filter(F.col("split") == "training")
+    train = per_core(data.filter(F.col("split") == "training"))
 
     def fit(candidate: tuple[int, int]) -> PipelineModel:
         depth, leaf = candidate
