@@ -141,7 +141,7 @@ def train_and_evaluate(spark: SparkSession, folder: str, k: int = 0, seed: int =
 def compare_models(spark: SparkSession, folder: str, names: Sequence[str] = MODEL_NAMES, seed: int = SEED) -> DataFrame:
     """(model, segment, rows, auc, grade) of every classifier on one shared split; the table is also written."""
     data, arities = split_vectors(spark, folder, seed)
-    data = data.persist()
+    data = per_core(data).persist()
     train = data.filter(F.col("split") == "training")
     held = data.filter(F.col("split").isin(*HELD_OUT))
     root = work_dir(spark, "compare-models")
