@@ -1,11 +1,21 @@
-"""Wide applicant rows are read and prepared once."""
+"""Wide applicant rows are read and prepared once, in one projection."""
 
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from tabprep.operators import models
+from tabprep.operators.encode import CategoryIndexer
 from tabprep.plans import applicants
 
 
+def test_cleaning_and_indexing_make_one_projection(spark):
+    rows = spark.createDataFrame([("a",), ("b",), ("b",), (None,)], "v string")
+    cleaned = rows.select(F.when(F.col("v").isin("a", "b"), F.col("v")).otherwise("other").alias("STR_v"))
+    out = CategoryIndexer(inputCols=["STR_v"], outputCols=["i"]).fit(cleaned).transform(cleaned).select("i")
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("Project [") == 1
+    assert sorted(r["i"] for r in out.collect()) == [0.0, 0.0, 1.0, 2.0]
+
+
 def test_held_out_rows_are_scored_from_the_stored_vectors(spark, scratch, monkeypatch):
     full = models.gbt
     monkeypatch.setattr(models, "gbt", lambda arities, seed: full(arities, rounds=2, depth=2, seed=seed))
