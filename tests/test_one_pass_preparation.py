@@ -3,7 +3,7 @@
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tabprep.operators import models
+from tabprep.operators import models, profile
 from tabprep.operators.encode import CategoryIndexer
 from tabprep.plans import applicants
 
@@ -32,3 +32,26 @@ def test_held_out_rows_are_scored_from_the_stored_vectors(spark, scratch, monkey
     held = applicants.training_split(df).where("split <> 'training'")
     raw = model.transform(held).select("split", "label", models.score_column("gbt"))
     assert sorted(map(tuple, scored.collect())) == sorted(map(tuple, raw.collect()))
+
+
+def test_categories_are_ranked_from_the_raw_value_counts(spark, monkeypatch):
+    # Made-up applicants: a date, a boolean, a short and a capped text variable, each with missing values.
+    code = "element_at(array('x', 'y', ''), CAST(id % 3 AS INT) + 1)"
+    df = spark.range(400).selectExpr(
+        "CAST(id AS STRING) AS ID",
+        "IF(id % 7 = 0, NULL, concat('1', id % 9, element_at(array('JAN', 'MAR'), CAST(id % 2 AS INT) + 1), '05')) AS VAR_1",
+        "IF(id % 5 = 0, NULL, CAST(id % 3 = 0 AS STRING)) AS VAR_2",
+        f"IF(id % 11 = 0, NULL, {code}) AS VAR_3",
+        "IF(id % 13 = 0, NULL, concat('c', CAST(sqrt(id) * 3 AS INT))) AS VAR_4",
+        "CAST(id % 2 AS STRING) AS target",
+    )
+    counted = []
+    count = profile.value_counts
+    monkeypatch.setattr(profile, "value_counts", lambda *args: counted.append(args) or count(*args))
+    cleaner, indexer, _ = applicants.fit_preparation(df).stages
+    assert len(counted) == 1
+    names = ["STR_VAR_1_DATE_MONTH", "STR_VAR_2", "STR_VAR_3", "STR_VAR_4"]
+    assert indexer.getInputCols() == names
+    again = CategoryIndexer(inputCols=names).fit(cleaner.transform(df))
+    assert indexer.label_lists() == again.label_lists()
+    assert [len(labels) for labels in indexer.label_lists()] == [3, 3, 3, 32]
