population_drift: count the training values once

Symptom: population_drift read the training table to fit the cleaning, then read and unpivoted every wide row again to count the cleaned values.
Evidence: On 75,450 training rows and 37,725 new applicants the second pass was the slowest stage: 89 of 156 task seconds, 6.9 million rows shuffled.
Fix: The value counts that fit the cleaning are kept and cleaned value by value, so only the new applicants are still unpivoted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2196 -> 1430 s, shuffle 1.95 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 4.12 GB, longest task 94 -> 41 s, peak JVM execution memory of a task 403 -> 269 MB; at 6 GB of input CPU 8666 -> 4221 s, shuffle 9.35 -> 7.59 GB, spill 0.03 -> 0.03 GB, read 17.66 -> 19.56 GB, longest task 136 -> 74 s, peak JVM execution memory of a task 738 -> 604 MB; with hot keys, at 1 GB of input CPU 2191 -> 1317 s, shuffle 1.94 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 4.10 GB, longest task 78 -> 33 s, peak JVM execution memory of a task 403 -> 269 MB.

@@ -271,6 +271,31 @@ class CleaningSpec:
         counts = vc.join(F.broadcast(table), "variable").select(F.col("column").alias("variable"), cleaned.alias("value"), "n")
         return counts.groupBy("variable", "value").agg(F.sum("n").alias("n"))
 
+    def cleaned_counts(self, vc: DataFrame) -> DataFrame:
+        """(column, number, text, n) of all cleaned columns, from the value counts of the raw variables: no row is read again.
+
+        Raw values that are cleaned to the same number keep a row each.
+        """
+        rules = []
+        for r in self.rules:
+            if r.kind == "numeric":
+                rules.append((r.name, f"DEC_{r.name}", "number", r.maximum, r.second))
+            elif r.kind == "date":
+                rules.extend((r.name, f"DEC_{r.name}_DATE_{part.upper()}", part, None, None) for part in ("year", "day", "hour"))
+        # One row per cleaned column, so never more than the cleaned table is wide.
+        table = vc.sparkSession.createDataFrame(rules, "variable string, column string, part string, maximum double, second double")
+        v, part, x = F.col("value"), F.col("part"), F.col("x")
+        dates = date_parts(v)
+        read = F.when(part == "number", parse_number(v))
+        for name in ("year", "day", "hour"):
+            read = read.when(part == name, dates[name])
+        numbers = vc.join(F.broadcast(table), "variable").withColumn("x", read)
+        number = F.when(x == F.col("maximum"), F.col("second")).otherwise(x)
+        texts = self.category_counts(vc)
+        return numbers.select("column", number.alias("number"), F.lit(None).cast("string").alias("text"), "n").unionAll(
+            texts.select(F.col("variable").alias("column"), F.lit(None).cast("double").alias("number"), F.col("value").alias("text"), "n")
+        )
+
 
 def fit_cleaning(
     df: DataFrame,

@@ -63,16 +63,22 @@ def label_separation(df: DataFrame, positive: Column) -> DataFrame:
     return _every_column(df, columns, auc).select("column", F.coalesce("rows", F.lit(0).cast("long")).alias("rows"), "auc")
 
 
-def value_drift(before: DataFrame, after: DataFrame) -> DataFrame:
+def value_drift(before: DataFrame, after: DataFrame, before_counts: DataFrame | None = None) -> DataFrame:
     """(column, before_missing, after_missing, distance) between two tables cleaned alike.
 
     For numbers the distance is the largest gap between the two shares of rows
     up to a number, missing rows left out; for text it is half the sum of the
     gaps between the shares of each value.  It is NULL if a table has no value
     to compare.
+
+    ``before_counts`` may give the rows per value of all these columns of
+    ``before`` (column, number, text, n); its rows are then not read.
     """
     columns = measured_columns(before)
-    long = _long(before, columns, [F.lit(1), F.lit(0)]).unionAll(_long(after, columns, [F.lit(0), F.lit(1)]))
+    known = _long(before, columns, [F.lit(1), F.lit(0)]) if before_counts is None else before_counts.select(
+        F.col("n").alias("_keep0"), F.lit(0).alias("_keep1"), "column", "number", "text"
+    )
+    long = known.unionAll(_long(after, columns, [F.lit(0), F.lit(1)]))
     counts = materialize(
         long.groupBy("column", "number", "text").agg(F.sum("_keep0").alias("b"), F.sum("_keep1").alias("a"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprep.functions.text import parse_number
-from tabprep.operators import clean, quality, screening
+from tabprep.operators import clean, profile, quality, screening
 from tabprep.sources.tables import read_table
 
 TRAIN = "applicant_train"
@@ -21,10 +21,17 @@ def screen_variables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def population_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """(column, train_missing, score_missing, distance): how far new applicants have moved from the training table."""
+    """(column, train_missing, score_missing, distance): how far new applicants have moved from the training table.
+
+    The training table is read once, to count its values.
+    """
     df = read_table(spark, folder, TRAIN)
-    spec = clean.fit_cleaning(df)
-    drift = screening.value_drift(spec.apply(df), spec.apply(read_table(spark, folder, SCORE)))
+    vc = profile.value_counts(df).persist()
+    spec = clean.fit_cleaning(df, vc=vc)
+    # Columns that are copied as they are have no value counts.
+    counts = None if screening.measured_columns(df) else spec.cleaned_counts(vc)
+    drift = screening.value_drift(spec.apply(df), spec.apply(read_table(spark, folder, SCORE)), counts)
+    vc.unpersist()
     return drift.withColumnsRenamed({"before_missing": "train_missing", "after_missing": "score_missing"})
 
 

@@ -89,3 +89,26 @@ def test_label_separation_without_rows(spark):
     df = spark.createDataFrame([], "DEC_x double, STR_y string, target string")
     got = screening.label_separation(df, F.col("target") == "1").collect()
     assert sorted(tuple(r) for r in got) == [("DEC_x", 0, None), ("STR_y", 0, None)]
+
+
+def test_drift_counts_the_training_rows_once(spark, scratch, monkeypatch):
+    # Made-up applicants: odd numbers, a sentinel, dates, booleans and a capped text variable, missing values and repeated rows.
+    df = spark.range(200).selectExpr(
+        "CAST(id AS STRING) AS ID",
+        "element_at(array('1', '1.0', '-0', '0', '', '9999999999', NULL, '01'), CAST(id % 8 AS INT) + 1) AS VAR_1",
+        "IF(id % 7 = 0, NULL, concat('1', id % 9, 'JAN05', IF(id % 2 = 0, ':20:52:31', ''))) AS VAR_2",
+        "IF(id % 5 = 0, NULL, CAST(id % 3 = 0 AS STRING)) AS VAR_3",
+        "IF(id % 13 = 0, NULL, concat('c', CAST(sqrt(id) * 3 AS INT))) AS VAR_4",
+        "CAST(id % 2 AS STRING) AS target",
+    )
+    train, score = df.union(df.where("id % 3 = 0")), df.where("id % 4 < 2").drop("target")
+    train.write.parquet(f"{scratch}/applicant_train.parquet")
+    score.write.parquet(f"{scratch}/applicant_score.parquet")
+    spec = clean.fit_cleaning(train)
+    expected = {tuple(r) for r in screening.value_drift(spec.apply(train), spec.apply(score)).collect()}
+    unpivoted, unpivot = [], screening._long
+    monkeypatch.setattr(screening, "_long", lambda df, *args: unpivoted.append(df) or unpivot(df, *args))
+    got = {tuple(r) for r in jobs.population_drift(spark, scratch).collect()}
+    assert len(got) == 7 and {r[:3] for r in got} == {r[:3] for r in expected}
+    assert {r[0]: r[3] for r in got} == pytest.approx({r[0]: r[3] for r in expected}, abs=1e-9)
+    assert len(unpivoted) == 1 and "target" not in unpivoted[0].columns
