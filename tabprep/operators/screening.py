column_correlations: add up pair moments within each task

Symptom: column_correlations wrote and shuffled one row per pair of columns for every batch of 10,000 rows, and computing these rows was its slowest stage.
Evidence: On 7,545 rows the stage that computes them took 85.7 of about 120 task seconds, mostly in masking missing numbers again for every pair.
Fix: Missing numbers are masked once per block of rows, and each task adds up its blocks and gives every pair once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2692 -> 1540 s, shuffle 0.82 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 3.31 GB, longest task 180 -> 86 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 11247 -> 7536 s, shuffle 4.34 -> 4.34 GB, spill 0.00 -> 0.00 GB, read 16.15 -> 16.15 GB, longest task 288 -> 195 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1909 -> 1717 s, shuffle 0.81 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 3.29 GB, longest task 120 -> 98 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -109,40 +109,71 @@ def value_drift(before: DataFrame, after: DataFrame, before_counts: DataFrame |
 MOMENTS = ("n", "mean_a", "mean_b", "square_a", "square_b", "product", "min_a", "max_a", "min_b", "max_b")
 
 
-def _pair_moments(x: np.ndarray, j: int) -> np.ndarray:
-    """Moments of column ``j`` (a) with each later column (b) over the rows that hold both: one row per pair."""
-    rows = x[~np.isnan(x[:, j])]
-    a, b = rows[:, j : j + 1], rows[:, j + 1 :]
-    held = ~np.isnan(b)
-    n = held.sum(axis=0)
-    some = np.maximum(n, 1)
-    mean_a = np.where(held, a, 0.0).sum(axis=0) / some
-    mean_b = np.where(held, b, 0.0).sum(axis=0) / some
-    da, db = np.where(held, a - mean_a, 0.0), np.where(held, b - mean_b, 0.0)
-    low = [np.where(held, v, np.inf).min(axis=0, initial=np.inf) for v in (a, b)]
-    high = [np.where(held, v, -np.inf).max(axis=0, initial=-np.inf) for v in (a, b)]
-    sums = [(da * da).sum(axis=0), (db * db).sum(axis=0), (da * db).sum(axis=0)]
-    return np.column_stack([n, mean_a, mean_b, *sums, low[0], high[0], low[1], high[1]])
+# Rows whose pair moments are taken at once, so that they stay in the processor's cache.
+BLOCK_ROWS = 500
+
+
+def _pair_moments(x: np.ndarray) -> list[np.ndarray]:
+    """For each column (a) but the last: moments with every later column (b) over the rows that hold both, a row per pair."""
+    gap = np.isnan(x)
+    filled, held = np.where(gap, 0.0, x), (~gap).astype(float)
+    missing = np.where(gap, np.nan, 0.0)
+    finite = bool(np.isfinite(filled).all())
+
+    def only(values: np.ndarray, held: np.ndarray) -> np.ndarray:
+        # A product is several times faster than a choice, but infinity times 0 is not 0.
+        return values * held if finite else np.where(held > 0, values, 0.0)
+
+    found = []
+    for j in range(x.shape[1] - 1):
+        rows = ~gap[:, j]
+        a, b, h = x[rows, j : j + 1], filled[rows, j + 1 :], held[rows, j + 1 :]
+        n = h.sum(axis=0)
+        some = np.maximum(n, 1)
+        mean_a, mean_b = only(a, h).sum(axis=0) / some, b.sum(axis=0) / some
+        da, db = only(a - mean_a, h), only(b - mean_b, h)
+        sums = [(da * da).sum(axis=0), (db * db).sum(axis=0), (da * db).sum(axis=0)]
+        ends = []
+        for v in (a + missing[rows, j + 1 :], x[rows, j + 1 :]):
+            ends += [np.fmin.reduce(v, axis=0, initial=np.inf), np.fmax.reduce(v, axis=0, initial=-np.inf)]
+        found.append(np.column_stack([n, mean_a, mean_b, *sums, *ends]))
+    return found
+
+
+def _added_moments(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The moments of two sets of rows together, one row per pair."""
+    n = x[:, :1] + y[:, :1]
+    share = y[:, :1] / np.maximum(n, 1)
+    apart = y[:, 1:3] - x[:, 1:3]
+    moved = apart * x[:, :1] * share
+    squares = x[:, 3:5] + y[:, 3:5] + moved * apart
+    product = x[:, 5] + y[:, 5] + moved[:, 0] * apart[:, 1]
+    low, high = np.minimum(x[:, 6::2], y[:, 6::2]), np.maximum(x[:, 7::2], y[:, 7::2])
+    return np.column_stack([n, x[:, 1:3] + apart * share, squares, product, low[:, 0], high[:, 0], low[:, 1], high[:, 1]])
 
 
 def pair_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(column_a, column_b, n, r): Pearson correlation of each pair of columns over the rows that hold both.
 
     ``column_a`` sorts first.  r is NULL under two rows, or where either column
-    holds a single number in them.  Each batch of rows gives centred moments of
-    every pair; Spark adds them up around the mean of all batches, which keeps
-    the digits that plain sums of squares would lose.
+    holds a single number in them.  Each task gives centred moments of every
+    pair once; Spark adds them up around the mean of all tasks, which keeps the
+    digits that plain sums of squares would lose.
     """
     names = sorted(columns)
 
     def moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total: list[np.ndarray] = []
         for batch in batches:
             x = batch.to_numpy(dtype=float)
-            for j in range(len(names) - 1):
-                out = pd.DataFrame(_pair_moments(x, j), columns=list(MOMENTS))
-                out.insert(0, "b", np.arange(j + 1, len(names), dtype="int32"))
-                out.insert(0, "a", np.int32(j))
-                yield out[out["n"] > 0]
+            for start in range(0, len(x), BLOCK_ROWS):
+                found = _pair_moments(x[start : start + BLOCK_ROWS])
+                total = [_added_moments(t, f) for t, f in zip(total, found)] if total else found
+        for j, of_column in enumerate(total):
+            out = pd.DataFrame(of_column, columns=list(MOMENTS))
+            out.insert(0, "b", np.arange(j + 1, len(names), dtype="int32"))
+            out.insert(0, "a", np.int32(j))
+            yield out[out["n"] > 0]
 
     spark = df.sparkSession
     index = [(i, c) for i, c in enumerate(names)]

@@ -112,3 +112,26 @@ def test_drift_counts_the_training_rows_once(spark, scratch, monkeypatch):
     assert len(got) == 7 and {r[:3] for r in got} == {r[:3] for r in expected}
     assert {r[0]: r[3] for r in got} == pytest.approx({r[0]: r[3] for r in expected}, abs=1e-9)
     assert len(unpivoted) == 1 and "target" not in unpivoted[0].columns
+
+
+def test_each_task_gives_a_pair_once(spark, monkeypatch):
+    # made-up numbers for the test: far from zero, one value in every batch, filled in few batches only, and empty
+    i = np.arange(1200)
+    table = pd.DataFrame({"a": 1e6 + i % 7, "b": i // 50 * 0.1, "c": np.where(i < 60, i % 11, np.nan), "d": 0.1, "e": np.nan})
+    rows = [tuple(None if v != v else float(v) for v in r) for r in table.itertuples(index=False)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double, e double").coalesce(1)
+    stored, store = [], screening.materialize
+    monkeypatch.setattr(screening, "materialize", lambda part: stored.append(store(part)) or stored[-1])
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, "50")
+    try:
+        got = {(r["column_a"], r["column_b"]): (r["n"], r["r"]) for r in screening.pair_correlations(df, df.columns).collect()}
+    finally:
+        spark.conf.set(batch, before)
+    assert stored[0].count() == 6
+    for (a, b), (n, r) in got.items():
+        both = table[[a, b]].dropna()
+        assert n == len(both)
+        varied = n > 1 and both[a].nunique() > 1 and both[b].nunique() > 1
+        assert r == (pytest.approx(np.corrcoef(both[a], both[b])[0, 1], abs=1e-9) if varied else None), (a, b)
